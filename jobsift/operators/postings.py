@@ -11,28 +11,20 @@ from jobsift import rules
 from jobsift.functions import ids, places, urls
 from jobsift.operators.cards import card_fields
 from jobsift.sources.pages import extract_apply_links
-from jobsift.tables import broadcast_if_small
 
 POSTING_COLUMNS = ["run_id", "seq", "search_id", "candidate_id", "source_job_id", "title",
                    "company", "location", "zipcode", "url", "apply_url", "is_easy_apply",
                    "job_url_type"]
 
 
-def is_small(df: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def latest_apply_links(detail_pages: DataFrame, job_ids: DataFrame | None = None) -> DataFrame:
+def latest_apply_links(detail_pages: DataFrame) -> DataFrame:
     """Apply control of each job's latest detail page (largest ``captured_at``).
 
-    When the wanted ids are few they are broadcast and semi-joined before the
-    parse, so only needed pages are read; otherwise every page is parsed where
-    it lies and only the small results are shuffled -- HTML never is.
+    Every page is parsed where it lies and only the small parsed rows are
+    shuffled -- the HTML never is.  The latest page per job is a partial
+    ``max_by`` aggregate.
     """
-    pages = detail_pages
-    if job_ids is not None and is_small(job_ids):
-        pages = pages.join(F.broadcast(job_ids.select("job_id")), "job_id", "left_semi")
-    links = extract_apply_links(pages)
+    links = extract_apply_links(detail_pages)
     return (links.groupBy("job_id")
             .agg(F.max_by(F.struct("captured_at", "status", "apply_href", "resolved_url",
                                    "control_text"), F.col("captured_at")).alias("p"))
@@ -64,9 +56,10 @@ def build_postings(accepted: DataFrame, detail_pages: DataFrame) -> DataFrame:
         "zipcode",
         ids.listing_url(F.col("job_id")).alias("url"),
         F.coalesce(F.col("text").contains(rules.EASY_APPLY), F.lit(False)).alias("is_easy_apply"))
-    needed = base.filter(~F.col("is_easy_apply")).select(F.col("source_job_id").alias("job_id")).distinct()
-    links = latest_apply_links(detail_pages, needed).withColumnRenamed("job_id", "source_job_id")
-    links = broadcast_if_small(links.select("source_job_id", "status", "apply_href", "resolved_url"))
+    # The parsed links are joined without a hint: AQE sees their real size at
+    # run time and broadcasts them when small, shuffling otherwise.
+    links = (latest_apply_links(detail_pages).withColumnRenamed("job_id", "source_job_id")
+             .select("source_job_id", "status", "apply_href", "resolved_url"))
     joined = base.join(links, "source_job_id", "left")
     apply_url = F.when(F.col("is_easy_apply"), F.col("url")).otherwise(
         apply_url_from_links(F.col("url"), F.col("status"), F.col("apply_href"), F.col("resolved_url")))

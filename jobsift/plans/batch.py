@@ -19,8 +19,7 @@ from jobsift.operators import caps, history as H, postings as P, reports as R
 from jobsift.operators.dispositions import card_dispositions as dispose, seen_ids
 from jobsift.session import work_path
 from jobsift.sinks import publish as pub, tables as sinks
-from jobsift.sources.pages import extract_apply_links
-from jobsift.tables import Tables, broadcast_if_small
+from jobsift.tables import Tables
 
 CSV_COLUMNS = ["source_job_id", "title", "company", "location", "zipcode", "board_url", "apply_url",
                "date_extracted", "is_non_easy_apply", "job_url_type"]
@@ -77,7 +76,7 @@ def quarantine(accepted: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Accepted non-Easy-Apply jobs whose apply link cannot be resolved, with the page HTML."""
     jobs = (accepted.filter(~F.coalesce(F.col("text").contains(rules.EASY_APPLY), F.lit(False)))
             .select("job_id").distinct())
-    latest = P.latest_apply_links(detail_pages, jobs)
+    latest = P.latest_apply_links(detail_pages)
     j = jobs.join(latest, "job_id", "left")
     resolved = F.coalesce(F.col("resolved_url").startswith("http"), F.lit(False))
     reason = (F.when(F.col("status").isNull(), F.lit("no_detail_page"))
@@ -85,7 +84,7 @@ def quarantine(accepted: DataFrame, detail_pages: DataFrame) -> DataFrame:
               .when((F.col("status") == "no_href") & ~resolved, F.lit("unresolved_click")))
     flagged = j.select("job_id", reason.alias("reason"), "captured_at").filter(F.col("reason").isNotNull())
     pages = detail_pages.select("job_id", "captured_at", "html")
-    keys = broadcast_if_small(flagged.filter(F.col("captured_at").isNotNull()).select("job_id", "captured_at"))
+    keys = flagged.filter(F.col("captured_at").isNotNull()).select("job_id", "captured_at")
     html = pages.join(keys, ["job_id", "captured_at"], "left_semi")
     return flagged.join(html, ["job_id", "captured_at"], "left").select("job_id", "reason", "captured_at", "html")
 
