@@ -12,8 +12,9 @@ Within a run, in ``seq`` order, the first rule that applies wins:
 Only the first sighting of a job in a search can be anything but a
 duplicate, so the checks run on those first sightings (one row per search
 and job), and the run-level winner is the smallest eligible ``seq`` per run
-and job.  Both steps are partial aggregates: a job that floods a run is
-combined on the map side instead of landing whole in one task.  Every card
+and job.  The first step is a partial aggregate, so a job that floods a run
+is combined on the map side instead of landing whole in one task; the
+second is a window over those first sightings only.  Every card
 then takes its disposition from one equi-join on (search_id, job_id); a
 search spans at most a thousand results, so that key cannot grow hot.
 """
@@ -23,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import rules
@@ -85,10 +86,14 @@ def first_sightings(keyed: DataFrame, profiles: DataFrame, seen: DataFrame,
                    "blocked": tx.hits_blocklist(F.col("text"), blocklist),
                })
                .drop("title_pattern"))
-    winners = (flagged.filter(~F.col("seen") & F.col("title_ok") & ~F.col("blocked"))
-               .groupBy("run_id", "job_id").agg(F.min("seq").alias("accepted_seq")))
+    # The run winner is the smallest eligible seq per (run, job).  A window
+    # over the first sightings keeps it in one pass (the join form would
+    # recompute the first-sighting aggregate); its groups hold one row per
+    # search of the run that saw the job, however many cards there were.
+    eligible = ~F.col("seen") & F.col("title_ok") & ~F.col("blocked")
+    run_job = Window.partitionBy("run_id", "job_id")
     acc = F.col("accepted_seq")
-    return (flagged.join(winners, ["run_id", "job_id"], "left")
+    return (flagged.withColumn("accepted_seq", F.min(F.when(eligible, F.col("seq"))).over(run_job))
             .withColumn("first_disposition",
                         F.when(F.col("seen") | (acc.isNotNull() & (F.col("seq") > acc)), F.lit(DUPLICATE))
                         .when(~F.col("title_ok"), F.lit(TITLE_MISS))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from jobsift.session import expose_package
+from jobsift.tables import spread
 
 CARD_ROWS = T.StructType([
     T.StructField("search_id", T.StringType()),
@@ -125,7 +126,7 @@ def extract_cards(result_pages: DataFrame) -> DataFrame:
     Cards keep document order as ``position``; nested copies are cards too.
     """
     expose_package(result_pages.sparkSession)
-    pages = result_pages.select("search_id", "page_offset", "html", "captured_at")
+    pages = spread(result_pages.select("search_id", "page_offset", "html", "captured_at"))
     # Copies of a page give identical card rows: drop them after parsing so
     # only the small extracted rows are shuffled, never the HTML.
     return (pages.mapInArrow(_cards_batches, CARD_ROWS)
@@ -138,13 +139,13 @@ def extract_apply_links(detail_pages: DataFrame) -> DataFrame:
     ``apply_href`` has entities decoded and is resolved against the page URL.
     """
     expose_package(detail_pages.sparkSession)
-    pages = detail_pages.select("job_id", "captured_at", "url", "html", "resolved_url")
+    pages = spread(detail_pages.select("job_id", "captured_at", "url", "html", "resolved_url"))
     return pages.mapInArrow(_apply_batches, APPLY_ROWS)
 
 
 def extract_facet_labels(result_pages: DataFrame) -> DataFrame:
     """Title and Job type facet options of each captured result page."""
     expose_package(result_pages.sparkSession)
-    pages = result_pages.select("search_id", "page_offset", "html")
+    pages = spread(result_pages.select("search_id", "page_offset", "html"))
     return (pages.mapInArrow(_facet_batches, FACET_ROWS)
             .dropDuplicates(["search_id", "page_offset", "position"]))
