@@ -141,3 +141,23 @@ def test_stream_counters_equal_batch_with_restarts(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect()))
     assert len(glob.glob(f"{root}/state/batch_id=*")) >= 3
     assert os.path.isdir(f"{root}/ck")
+
+
+def test_stream_dedupe_equals_batch_across_a_restart(spark, sf001):
+    from jobsift.operators import ttl
+    from jobsift.plans.streams import dedupe_landed
+    cards = spark.read.parquet(os.path.join(sf001, "cards.parquet"))
+    root = tempfile.mkdtemp(prefix="ttl-stream-", dir="/tmp")
+    landing = f"{root}/landing"
+    early = cards.filter(F.col("captured_at") < F.lit(dt.datetime(2026, 3, 25)).cast("timestamp_ntz"))
+    late = cards.subtract(early)
+    early.write.parquet(f"{landing}/a")
+    first = dedupe_landed(spark, f"{landing}/a", f"{root}/run")
+    assert first.count() == ttl.dedupe_with_ttl(ttl.sightings(early)).count()
+    late.write.parquet(f"{landing}/b")
+    final = ST.read_batches(spark, f"{root}/run/landed")
+    ST.stream_cards(spark, f"{landing}/b", f"{root}/run/landed-b", f"{root}/run/checkpoint-b")
+    both = final.unionByName(ST.read_batches(spark, f"{root}/run/landed-b"))
+    got = ttl.dedupe_with_ttl(ttl.sightings(both))
+    want = ttl.dedupe_with_ttl(ttl.sightings(cards))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
