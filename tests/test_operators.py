@@ -156,3 +156,27 @@ def test_run_log_marks_interrupted_runs(spark):
     assert rows["a"]["status"] == "failed" and len(rows["a"]["error_summary"]) == 250
     assert rows["b"]["status"] == "interrupted" and rows["b"]["finished_at"] is None
     assert rows["b"]["records_processed"] == 1
+
+
+def test_ingest_fixpoint_equals_run_by_run(spark, sf001):
+    """Runs taken one at a time in start order, each seeing earlier acceptances."""
+    from jobsift.operators.ingest import ingest_runs
+    cards = spark.read.parquet(f"{sf001}/cards.parquet")
+    prof = spark.read.parquet(f"{sf001}/profiles.parquet")
+    hist = spark.read.parquet(f"{sf001}/history.parquet")
+    got = sorted(map(tuple, ingest_runs(cards, prof, hist).select("run_id", "seq", "job_id").collect()))
+    starts = sorted((r["run_start"], r["run_id"]) for r in H.run_starts(cards).collect())
+    accepted = []  # (job_id, accepted_at)
+    want = []
+    for start, run in starts:
+        lo = start - dt.timedelta(days=3)
+        stored = [r["job_id"] for r in hist.filter((F.col("date_extracted") >= F.lit(lo).cast("timestamp_ntz"))
+                                                   & (F.col("date_extracted") <= F.lit(start).cast("timestamp_ntz")))
+                  .select("job_id").collect()]
+        fed = [j for j, t in accepted if lo <= t <= start]
+        seen = spark.createDataFrame([(j,) for j in set(stored + fed)] or [("",)], "job_id string")
+        d = card_dispositions(cards.filter(F.col("run_id") == run), prof, seen)
+        rows = d.accepted.select("run_id", "seq", "job_id", "captured_at").collect()
+        want += [(r["run_id"], r["seq"], r["job_id"]) for r in rows]
+        accepted += [(r["job_id"], r["captured_at"]) for r in rows]
+    assert got == sorted(want)
