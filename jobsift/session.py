@@ -35,10 +35,12 @@ def build_session(master: str | None = None, app_name: str = "jobsift",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for snapshots and checkpoints.
 
-    Raises when the session has none: writing jobs need a folder every
-    executor can reach, and a machine-local temporary folder is not one.
+    It is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  A session that names none falls back to a folder
+    under its warehouse directory, the other location a cluster names for
+    written tables; no machine-local temporary folder is ever used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,9 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write snapshots or checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running writing jobs")
+        root = f"{warehouse.rstrip('/')}/_jobsift_work"
     return root.rstrip("/")
 
 
