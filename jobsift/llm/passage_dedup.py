@@ -44,27 +44,27 @@ def _windows(docs: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the passages that an earlier document or place has.
 
-    The first occurrence, by ``doc_id`` and place, stays.  Adds ``lines`` and
-    ``removed_lines``; columns of these names are replaced, all others stay.
+    The first occurrence, by ``doc_id`` and place, stays.  Adds ``removed_lines``, a
+    count; a column of that name is replaced, all others stay.
     A text shorter than ``min_chars`` is left alone.  Null texts stay null and
     have no lines.  Rows without a ``doc_id`` pass unchanged and are compared
     with nothing.  Rows that share a ``doc_id`` count as one document, so
     repeated rows all keep the same lines.
     """
-    docs = docs.drop("lines", "removed_lines")
+    docs = docs.drop("removed_lines")
     windows = store(_windows(docs.filter(F.col("doc_id").isNotNull() & (F.length("text") >= min_chars))), "windows")
     # One row for each window, however often it occurs: Spark combines occurrences before the shuffle.
     repeated = store(
         windows.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
         .filter("n > 1").select("window", "first"), "repeated_windows")
     later = windows.join(repeated, "window").filter(F.struct("doc_id", "place") > F.col("first"))
-    covered = store(later.groupBy("doc_id").agg(F.collect_set("place").alias("covered")), "covered_places")
-    size = F.greatest(F.size("parts"), F.lit(0))
-    removed = F.flatten(F.transform("covered", lambda at: F.sequence(at, at + WINDOW - 1)))
-    places = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
-    marked = _once(docs.join(covered, "doc_id", "left"), text_lines(F.col("text")), "parts")
-    marked = _once(marked, F.when(F.col("covered").isNotNull(), F.array_except(places, removed)), "kept")
-    text = F.array_join(F.transform("kept", lambda i: F.get("parts", i)), "")
-    return (marked.withColumn("text", F.coalesce(text, F.col("text"))).withColumn("lines", size)
-            .withColumn("removed_lines", F.coalesce(size - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0)))
-            .drop("covered", "parts", "kept"))
+    covered = store(later.groupBy("doc_id").agg(F.collect_set("place").alias("_covered")), "covered_places")
+    removed = F.flatten(F.transform("_covered", lambda at: F.sequence(at, at + WINDOW - 1)))
+    places = F.sequence(F.lit(0), F.size("_parts") - 1)
+    changed = F.col("_covered").isNotNull()
+    marked = _once(docs.join(covered, "doc_id", "left"), F.when(changed, text_lines(F.col("text"))), "_parts")
+    marked = _once(marked, F.when(changed & F.col("_parts").isNotNull(), F.array_except(places, removed)), "_kept")
+    text = F.array_join(F.transform("_kept", lambda i: F.get("_parts", i)), "")
+    return (marked.withColumn("text", F.coalesce(text, F.col("text")))
+            .withColumn("removed_lines", F.when(F.col("_kept").isNotNull(), F.size("_parts") - F.size("_kept")).otherwise(0))
+            .drop("_covered", "_parts", "_kept"))
