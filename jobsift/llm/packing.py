@@ -13,6 +13,7 @@ import base64
 import math
 import os
 import re
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ class WordEncoder:
 
     # Like the vocabulary's own pattern, with all that stands between white space in one match.
     _words = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    # White space other than spaces and line breaks, or several in a row.
+    _uneven = re.compile(r"[^\S \n]|[ \n][ \n]")
     # White space to Python's expressions but not to the vocabulary's.
     _separators = re.compile("[\x1c-\x1f]")
 
@@ -48,16 +51,24 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self._encoding.encode_ordinary(text)).tobytes()
+
+    def _split(self, text: str) -> list[str]:
+        """Words that together are the text after a space; each lacks its own first space, if it has one."""
+        if self._uneven.search(text):
+            return [w[1:] if w[0] == " " and w[1:2] not in ("", "\n") else "\0" + w for w in self._words.findall(text)]
+        first, *others = text.replace("\n", " \n").split(" ")
+        return ["\0" + first, *others] if first else others
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if self._separators.search(text):
+        if "\0" in text or self._separators.search(text):
             return self._encode(text)
-        words, known = self._words.findall(text), self._known
+        words, known = self._split(text), self._known
         for word in words:
             if word not in known:
-                known[word] = self._encode(word)
+                # A zero marks words without a space in front; line breaks never have one.
+                known[word] = self._encode(word[1:] if word[:1] == "\0" else word if word[:1] == "\n" else " " + word)
         ids = b"".join(map(known.__getitem__, words))
         if len(known) > CACHED_WORDS:
             known.clear()
@@ -137,15 +148,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 16_384) -> D
     named ``sequence_id`` or ``offset`` are replaced.  ``pieces`` is read
     twice: pass a stored table where it is costly to make.
     """
-    pieces = pieces.drop("sequence_id", "offset", "shard")
+    pieces = pieces.drop("sequence_id", "offset")
     shards = max(1, math.ceil(pieces.count() / shard_rows))
 
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"], kind="stable")
         sequence, offset = sum_of_squares(rows["length"].to_numpy(np.int64), capacity)
-        return rows.assign(sequence_id=rows["shard"].to_numpy(np.int64) * 2**32 + sequence, offset=offset).drop(columns="shard")
+        return rows.assign(sequence_id=rows["_shard"].to_numpy(np.int64) * 2**32 + sequence, offset=offset).drop(columns="_shard")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
-    return (pieces.withColumn("shard", shard).groupBy("shard")
+    return (pieces.withColumn("_shard", shard).groupBy("_shard")
             .applyInPandas(pack_shard, f"{schema}, sequence_id bigint, offset bigint"))
