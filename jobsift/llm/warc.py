@@ -133,7 +133,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(blocks: pd.Series) -> pd.Series:
-        return blocks.map(decode_http)
+        return blocks.map(decode_http, na_action="ignore")
 
     parsed = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInPandas(parse, RECORDS)
     whole = parsed.filter("segment = 0")
@@ -145,7 +145,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     checked = F.when(complete, F.col("block")).otherwise(F.raise_error(F.concat(F.lit("a segment is missing: "), F.col("record_id"))))
     columns = ["page_id", "record_id", "record_type", "refers_to", "digest", "block"]
     records = whole.select(*columns).union(parts.withColumn("block", joined).withColumn("block", checked).select(*columns))
-    payload = F.when(F.col("record_type") == "response", decode("block"))
+    payload = decode(F.when(F.col("record_type") == "response", F.col("block")))
     return records.withColumn("payload", payload).drop("block")
 
 
