@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-import zlib
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -93,7 +93,7 @@ def judge(spark: SparkSession, rules: list[tuple[str, str]], url: str | Column,
     that includes null URLs and those without a host.  ``rules`` is a list
     held by the caller; its file is sent to every executor once.
     """
-    name = f"url_rules_{zlib.crc32(repr(rules).encode()):08x}_{os.getpid()}.bin"
+    name = f"url_rules_{uuid.uuid4().hex}.bin"
     path = os.path.join(tempfile.mkdtemp(prefix="url-rules-"), name)
     RuleFile.write(rules, path)
     spark.sparkContext.addFile(path)
