@@ -163,6 +163,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
                                                   F.sha2("payload", 256).alias("payload_digest")), "archived_pages")
     responses = read.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"),
                                                                F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("sha")).dropDuplicates(["refers_to"])
-    return read.join(responses, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), F.coalesce("payload_digest", "sha").alias("payload_digest"),
-        "record_type", F.col("original").alias("refers_to"))
+    revisits = read.filter("record_type = 'revisit'").join(responses, "refers_to", "left").select(
+        "page_id", F.col("bytes").alias("payload_bytes"), F.col("sha").alias("payload_digest"), "record_type", F.col("original").alias("refers_to"))
+    others = read.filter("record_type = 'response'").select("page_id", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("bigint").alias("refers_to"))
+    return others.union(revisits)
