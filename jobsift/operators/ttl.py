@@ -43,23 +43,18 @@ def sightings(cards: DataFrame) -> DataFrame:
             .dropDuplicates(["run_id", "seq"]))
 
 
-def dedupe_with_ttl(sights: DataFrame, ttl: dt.timedelta = dt.timedelta(days=rules.HISTORY_DAYS),
-                    max_rounds: int = 10_000) -> DataFrame:
+def dedupe_with_ttl(sights: DataFrame, ttl: dt.timedelta = dt.timedelta(days=rules.HISTORY_DAYS)) -> DataFrame:
     """Accepted sightings with the number suppressed before the next acceptance."""
-    ttl_us = int(ttl.total_seconds() * 1_000_000)
     base = cut_lineage(sights.select("job_id", "captured_at", "run_id", "seq"))
     first = (base.groupBy("job_id").agg(F.min_by(_key(), _key()).alias("k"))
              .select("job_id", F.col("k.captured_at").alias("last_at"),
                      F.col("k.run_id").alias("last_run"), F.col("k.seq").alias("last_seq")))
     frontier = cut_lineage(first)
     accepted_parts = []
-    for _ in range(max_rounds):
-        if frontier.limit(1).count() == 0:
-            break
+    while not accepted_parts or frontier.limit(1).count():
         j = base.join(broadcast_if_small(frontier), "job_id")
         after_last = F.struct("captured_at", "run_id", "seq") > F.struct("last_at", "last_run", "last_seq")
-        within = (F.unix_micros(F.col("captured_at").cast("timestamp"))
-                  - F.unix_micros(F.col("last_at").cast("timestamp"))) <= F.lit(ttl_us)
+        within = F.col("captured_at") <= F.col("last_at") + F.lit(ttl)
         step = j.groupBy("job_id", "last_at", "last_run", "last_seq").agg(
             F.count_if(after_last & within).alias("suppressed"),
             F.min_by(_key(), F.when(~within, _key())).alias("nxt"))
@@ -70,6 +65,9 @@ def dedupe_with_ttl(sights: DataFrame, ttl: dt.timedelta = dt.timedelta(days=rul
         frontier = cut_lineage(step.filter(F.col("nxt").isNotNull()).select(
             "job_id", F.col("nxt.captured_at").alias("last_at"), F.col("nxt.run_id").alias("last_run"),
             F.col("nxt.seq").alias("last_seq")))
+        # Only sightings from the new acceptance on can matter to later rounds.
+        base = cut_lineage(base.join(broadcast_if_small(frontier.select("job_id", "last_at")), "job_id")
+                           .filter("captured_at >= last_at").drop("last_at"))
     out = accepted_parts[0]
     for part in accepted_parts[1:]:
         out = out.unionByName(part)
