@@ -31,8 +31,6 @@ LOG_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-SCHEMAS = {"cards": CARDS_SCHEMA, "log_lines": LOG_LINES_SCHEMA}
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -78,16 +76,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS)
         return F.broadcast(df)
     return df
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its input has fewer splits.
-
-    A table stored as a single row group scans as one task; the CPU-heavy
-    steps that follow (HTML parsing, regex extraction) would then run on one
-    core.  Inputs that already have enough splits -- any table of real size
-    -- are returned unchanged, so nothing is shuffled for them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
