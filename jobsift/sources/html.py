@@ -8,7 +8,7 @@ helpers run inside ``mapInArrow`` tasks only and hold one page at a time.
 from __future__ import annotations
 
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input",
                        "link", "meta", "param", "source", "track", "wbr"})
@@ -100,24 +100,23 @@ def render_lines(node: Element) -> list[str]:
             if text:
                 lines.append(text)
 
-    def walk(el):
-        for child in el.children:
-            if isinstance(child, str):
-                cur.append(child)
-                continue
-            if child.tag in SILENT_TAGS or child.has_class(HIDDEN_CLASS):
-                continue
-            if child.tag == "br":
-                flush()
-                continue
-            block = child.tag in BLOCK_TAGS
-            if block:
-                flush()
-            walk(child)
-            if block:
+    # Elements may be nested without limit, so what is left to do is kept in a list; None ends a block.
+    left = list(reversed(node.children))
+    while left:
+        child = left.pop()
+        if child is None:
+            flush()
+        elif isinstance(child, str):
+            cur.append(child)
+        elif child.tag in SILENT_TAGS or child.has_class(HIDDEN_CLASS):
+            continue
+        elif child.tag == "br":
+            flush()
+        else:
+            if child.tag in BLOCK_TAGS:
                 flush()
-
-    walk(node)
+                left.append(None)
+            left.extend(reversed(child.children))
     flush()
     return lines
 
@@ -185,15 +184,25 @@ def apply_control(html: str, page_url: str):
     href = control.attrs.get("href")
     if not href:
         return "no_href", None, text
-    return "found", urljoin(page_url or "", href), text
+    return "found", resolve_link(page_url, href), text
 
 
 def _all_text(el: Element):
-    for child in el.children:
+    left = list(reversed(el.children))
+    while left:
+        child = left.pop()
         if isinstance(child, str):
             yield child
         elif child.tag not in SILENT_TAGS:
-            yield from _all_text(child)
+            left.extend(reversed(child.children))
+
+
+def resolve_link(page_url: str | None, href: str) -> str:
+    """A relative link on its page; absolute links and those that can't be parsed stay as written."""
+    try:
+        return href if urlsplit(href).scheme else urljoin(page_url or "", href)
+    except ValueError:
+        return href
 
 
 def facet_options(html: str, sections=("Title", "Job type")):
