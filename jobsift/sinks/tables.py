@@ -7,7 +7,6 @@ read is never overwritten and the result's lineage starts at the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsift.session import work_path
 
@@ -43,10 +42,3 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
     return rows
 
-
-def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
-def with_batch_key(df: DataFrame, batch_id) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -75,7 +75,7 @@ def test_publish_falls_back_to_single_rows(spark):
     class Picky:
         """Made up for the test: refuses bulk bodies, accepts rows without a zip."""
 
-        def send(self, payload, bulk):
+        def send(self, payload, bulk, run_id):
             if bulk:
                 return 422
             return 201 if json.loads(payload)["zip"] == "" else 500
