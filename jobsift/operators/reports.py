@@ -71,8 +71,8 @@ def run_funnel(dispositions: DataFrame, events: DataFrame) -> DataFrame:
         _count_if(d.isin("duplicate", "title_miss", "blocked")).alias("skipped"),
         _count_if(d == "no_id").alias("no_id"))
     logs = event_counters(events).drop("saved")
-    minutes = (F.unix_micros(F.col("last_ts").cast("timestamp"))
-               - F.unix_micros(F.col("first_ts").cast("timestamp"))) / F.lit(60_000_000.0)
+    seconds = (F.col("last_ts") - F.col("first_ts")).cast("interval second").cast("decimal(18,6)")
+    minutes = seconds.cast("double") / 60
     out = cards.join(logs, "run_id", "full")
     zero = F.lit(0).cast("bigint")
     return out.select(

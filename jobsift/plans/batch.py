@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobsift import rules
 from jobsift.operators import caps, history as H, postings as P, reports as R
@@ -23,9 +22,8 @@ from jobsift.tables import Tables
 
 CSV_COLUMNS = ["source_job_id", "title", "company", "location", "zipcode", "board_url", "apply_url",
                "date_extracted", "is_non_easy_apply", "job_url_type"]
-CSV_SCHEMA = T.StructType([T.StructField(c, T.TimestampNTZType() if c == "date_extracted" else
-                                         T.BooleanType() if c == "is_non_easy_apply" else T.StringType())
-                           for c in CSV_COLUMNS])
+HISTORY_LAYOUT = ["id", "job_id", "title", "company", "location", "url", "apply_url", "date_extracted",
+                  "candidate_id", "is_easy_apply"]
 
 
 def _batch(spark, base_dir, as_of, blocklist):
@@ -52,7 +50,7 @@ def export_csv(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DE
                blocklist=None, path: str | None = None) -> DataFrame:
     """Append the batch's postings to the CSV export folder; returns the rows appended."""
     _, _, postings = _postings(spark, base_dir, as_of, blocklist)
-    rows = csv_rows(postings, as_of)
+    rows = sinks.write_snapshot(csv_rows(postings, as_of), "csv_rows")
     target = path or sinks.new_table_path(spark, "csv_export")
     sinks.export_csv(rows, target)
     return rows
@@ -100,10 +98,10 @@ def quarantine_unresolved(spark: SparkSession, base_dir: str, as_of: dt.datetime
 def expire_history(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.EXPIRY_AS_OF,
                    days: int = rules.HISTORY_DAYS, observation: Observation | None = None,
                    path: str | None = None) -> DataFrame:
-    """Write the unexpired history rows as a new snapshot; the expired count is observed."""
+    """Write the unexpired history rows as a new snapshot, and the count of the others beside it."""
     obs = observation or Observation("expire_history")
     kept = H.expire_history(Tables(spark, base_dir).history, as_of, days, obs)
-    return sinks.write_snapshot(kept, "history", path)
+    return _with_counts(kept, obs, path)
 
 
 def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
@@ -113,7 +111,17 @@ def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rul
     t, _, postings = _postings(spark, base_dir, as_of, blocklist)
     obs = observation or Observation("history_refresh")
     nxt = H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of, obs)
-    return sinks.write_snapshot(nxt, "history", path)
+    return _with_counts(nxt.select(*HISTORY_LAYOUT), obs, path)
+
+
+def _with_counts(history: DataFrame, observation: Observation, path: str | None) -> DataFrame:
+    """Write a history snapshot, and what was observed meanwhile to ``<path>_counts``."""
+    spark = history.sparkSession
+    path = path or sinks.new_table_path(spark, "history")
+    snapshot = sinks.write_snapshot(history, "history", path)
+    counts = spark.createDataFrame(list(observation.get.items()), "name string, value bigint")
+    sinks.write_snapshot(counts, "history_counts", f"{path}_counts")
+    return snapshot
 
 
 def positions_feed(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
