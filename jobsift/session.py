@@ -40,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir`` (or the context's
     checkpoint folder).  A session that names none falls back to a folder
     under its warehouse directory, the other location a cluster names for
-    written tables; no machine-local temporary folder is ever used.
+    written tables.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
