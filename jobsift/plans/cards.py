@@ -15,6 +15,7 @@ from jobsift import rules
 from jobsift.functions import places, urls
 from jobsift.operators import cards as C
 from jobsift.operators import caps, postings as P
+from jobsift.operators.capped_run import cap_dispositions as dispose_capped
 from jobsift.operators.dispositions import card_dispositions as dispose, seen_ids
 from jobsift.tables import Tables
 
@@ -109,6 +110,14 @@ def card_dispositions(spark: SparkSession, base_dir: str, as_of: dt.datetime = r
     return _dispositions(spark, base_dir, as_of, blocklist).cards
 
 
+def cap_dispositions(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF, blocklist=None,
+                     per_search: int = rules.TRIAL_SEARCH_CAP, per_location: int = rules.TRIAL_LOCATION_CAP) -> DataFrame:
+    """One disposition per distinct card of runs in which both caps are in force."""
+    t = Tables(spark, base_dir)
+    return dispose_capped(t.cards, t.profiles, seen_ids(t.history, as_of), t.searches, per_search, per_location,
+                          blocklist)
+
+
 def _postings(spark, base_dir, as_of, blocklist):
     d = _dispositions(spark, base_dir, as_of, blocklist)
     return P.build_postings(d.accepted, Tables(spark, base_dir).detail_pages)

@@ -87,6 +87,9 @@ TIMESPAN_CODES = {
 DEFAULT_RADIUS = 50
 DEFAULT_LOCATION = "United States"
 DEFAULT_TIMESPAN = "24h"
+# Caps of a trial run, low enough to bind: accepted cards per search and per location.
+TRIAL_SEARCH_CAP = 20
+TRIAL_LOCATION_CAP = 10
 DEFAULT_LOCATION_CAP = 999
 DEFAULT_SEARCH_CAP = 9999
 DEFAULT_BUCKETS = [5, 10, 25, 50, 100]

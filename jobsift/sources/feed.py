@@ -22,6 +22,18 @@ def _reason():
             .when(F.col("_records").isNull(), F.lit("shape")))
 
 
+def _records():
+    """The records of a body: the elements of an array, or of the ``data`` array of an object."""
+    v = F.try_parse_json(F.col("body"))
+    return F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.try_variant_get(v, "$.data", "array<variant>"))
+
+
+def rejected_responses(feed: DataFrame) -> DataFrame:
+    """Responses that give no records because of their ``reason``: status, content_type, parse or shape."""
+    return (feed.withColumn("_records", _records()).select("response_id", _reason().alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
 def read_candidate_feed(feed: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per record of each accepted response: response_id, position, fetched_at, record.
 
@@ -29,13 +41,10 @@ def read_candidate_feed(feed: DataFrame, observation: Observation | None = None)
     its body parses; an object body gives the elements of its ``data`` array,
     an array body its own elements, anything else nothing.
     """
-    v = F.try_parse_json(F.col("body"))
-    records = F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
-                         F.try_variant_get(v, "$.data", "array<variant>"))
     ok = (F.coalesce(F.col("status_code") == 200, F.lit(False))
           & F.coalesce(F.lower(F.col("content_type")).contains("application/json"), F.lit(False)))
     rows = feed.select("response_id", "fetched_at", "status_code", "content_type", "body",
-                       F.when(ok, records).alias("_records"))
+                       F.when(ok, _records()).alias("_records"))
     if observation is not None:
         reason = _reason()
         rows = rows.observe(observation, *[

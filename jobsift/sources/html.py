@@ -17,6 +17,7 @@ BLOCK_TAGS = frozenset({"div", "li", "ul", "p", "section", "fieldset",
                         "h1", "h2", "h3", "h4", "h5", "h6"})
 SILENT_TAGS = frozenset({"script", "style"})
 HIDDEN_CLASS = "visually-hidden"
+BADGE_CLASS = "badge"
 
 
 class Element:
@@ -88,7 +89,8 @@ def render_lines(node: Element) -> list[str]:
     """Rendered text lines of an element.
 
     Script, style and visually-hidden elements give nothing; block elements
-    and ``br`` start a new line; inline text is concatenated as it is.
+    and ``br`` start a new line; badges have lines of their own; other inline
+    text is concatenated as it is.
     """
     lines: list[str] = []
     cur: list[str] = []
@@ -113,7 +115,7 @@ def render_lines(node: Element) -> list[str]:
         elif child.tag == "br":
             flush()
         else:
-            if child.tag in BLOCK_TAGS:
+            if child.tag in BLOCK_TAGS or child.has_class(BADGE_CLASS):
                 flush()
                 left.append(None)
             left.extend(reversed(child.children))
@@ -137,8 +139,7 @@ def _is_card(el: Element) -> bool:
         return False
     if "data-job-id" in el.attrs:
         return True
-    cls = el.attrs.get("class") or ""
-    return "job-card" in cls or "result-tile" in cls
+    return el.has_class("job-card") or el.has_class("result-tile")
 
 
 def _first_with_class(el: Element, name: str):

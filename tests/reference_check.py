@@ -7,9 +7,9 @@ import os
 
 import duckdb
 
-from jobsift.plans import activity, batch, cards, feed, pages, profiles, streams
+from jobsift.plans import activity, batch, cards, feed, findings, pages, profiles, streams
 
-MODULES = [cards, pages, profiles, activity, batch, feed, streams]
+MODULES = [cards, pages, profiles, activity, batch, feed, findings, streams]
 
 
 def job(name):

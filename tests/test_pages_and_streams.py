@@ -42,7 +42,7 @@ def test_cards_of_a_page():
     outer = cards[0]
     assert outer[1] == "42"
     assert outer[2] == ["/jobs/view/42/?a=1&b=2", "/jobs/view/7/"]
-    assert outer[3].split("\n") == ["Data & ML EngineerPromoted", "Acme", "Group", "Austin, TX",
+    assert outer[3].split("\n") == ["Data & ML Engineer", "Promoted", "Acme", "Group", "Austin, TX",
                                     "2 days ago", "Nested"]
     assert outer[4] == "Acme" and outer[5] == "Austin, TX"
     nested = [c for c in cards if c[2] == ["/jobs/view/7/"]]
