@@ -22,8 +22,6 @@ from jobsift.tables import Tables
 
 CSV_COLUMNS = ["source_job_id", "title", "company", "location", "zipcode", "board_url", "apply_url",
                "date_extracted", "is_non_easy_apply", "job_url_type"]
-HISTORY_LAYOUT = ["id", "job_id", "title", "company", "location", "url", "apply_url", "date_extracted",
-                  "candidate_id", "is_easy_apply"]
 
 
 def _batch(spark, base_dir, as_of, blocklist):
@@ -111,7 +109,7 @@ def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rul
     t, _, postings = _postings(spark, base_dir, as_of, blocklist)
     obs = observation or Observation("history_refresh")
     nxt = H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of, obs)
-    return _with_counts(nxt.select(*HISTORY_LAYOUT), obs, path)
+    return _with_counts(nxt.select(*H.HISTORY_LAYOUT), obs, path)
 
 
 def _with_counts(history: DataFrame, observation: Observation, path: str | None) -> DataFrame:
