@@ -65,9 +65,8 @@ def remove_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the very same text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = sentencepiece_scan.encode(_table(spark, tables_dir, "documents"), model)
-    same = sentencepiece_scan.decode("ids", model) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("restored"))
+    coded = sentencepiece_scan.encode(_table(spark, tables_dir, "documents"), model, verify=True)
+    return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "restored")
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

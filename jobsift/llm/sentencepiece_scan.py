@@ -183,8 +183,11 @@ def _encode_long(docs: DataFrame, model_path: str, chunk_chars: int) -> DataFram
     return parts.groupBy("doc_id", "sha").agg(F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
 
 
-def encode(docs: DataFrame, model_path: str, long_chars: int = 100_000, chunk_chars: int = 16_384) -> DataFrame:
-    """``doc_id``, ``text`` and ``ids``, the model's ids, for each row of ``docs``.
+def encode(docs: DataFrame, model_path: str, long_chars: int = 100_000, chunk_chars: int = 16_384, verify: bool = False) -> DataFrame:
+    """``doc_id``, ``text``, ``ids`` and ``restored`` for each row of ``docs``.
+
+    ``ids`` are the model's ids.  With ``verify``, ``restored`` tells whether
+    they decode to the very same text; otherwise it is null.
 
     Texts of over ``long_chars`` characters are cut into chunks of
     ``chunk_chars`` that are spread over the cluster.  Null and empty texts
@@ -192,16 +195,20 @@ def encode(docs: DataFrame, model_path: str, long_chars: int = 100_000, chunk_ch
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    # Decoding where the ids are made needs no second Python worker beside this one.
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def code(texts: pd.Series) -> pd.DataFrame:
         pieces, texts = _pieces(model_path), texts.fillna("").tolist()
-        return pd.Series([each for i in range(0, len(texts), 200) for each in pieces.encode(texts[i:i + 200])], dtype="object")
+        made = [each for i in range(0, len(texts), 200) for each in pieces.encode(texts[i:i + 200])]
+        same = [pieces.decode(ids) == text if verify else None for ids, text in zip(made, texts, strict=True)]
+        return pd.DataFrame({"ids": pd.Series(made, dtype="object"), "restored": pd.Series(same, dtype="object")})
 
     is_long = F.coalesce(F.length("text") > long_chars, F.lit(False))
     long = docs.filter(is_long).withColumn("sha", F.sha2("text", 256))
     coded = _encode_long(long, model_path, chunk_chars)
     whole = long.join(coded, long["doc_id"].eqNullSafe(coded["doc_id"]) & (long["sha"] == coded["sha"])).select(long["doc_id"], "text", "ids")
-    return docs.filter(~is_long).withColumn("ids", ids("text")).union(whole)
+    whole = whole.withColumn("restored", decode("ids", model_path) == F.col("text") if verify else F.lit(None).cast("boolean"))
+    return docs.filter(~is_long).withColumn("c", code("text")).select("doc_id", "text", "c.ids", "c.restored").union(whole)
 
 
 @lru_cache(1)
