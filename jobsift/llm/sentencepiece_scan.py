@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.storage import store
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 Piece = tuple[int, int]  # where it begins and ends in the text
 
 
@@ -43,8 +43,8 @@ class Pieces:
         self.longest = max(map(len, pieces))
         self._bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self._known: dict[str, bytes] = {}
-        self.inner = lru_cache(1 << 17)(self._inner)
-        self.follows = lru_cache(1 << 19)(lambda a, b: self.inner(a + b) == self.inner(a) + self.inner(b))
+        self.inner = lru_cache(1 << 16)(self._inner)
+        self.follows = lru_cache(1 << 16)(lambda a, b: self.inner(a + b) == self.inner(a) + self.inner(b))
 
     def _inner(self, text: str) -> tuple[int, ...]:
         """Ids of text inside a document; the line break in front takes the space that the model adds."""
@@ -153,7 +153,7 @@ def _encode_long(docs: DataFrame, model_path: str, chunk_chars: int) -> DataFram
     ends = "array<struct<a0:int,a1:int,b0:int,b1:int>>"
 
     def tables(batches):
-        pieces = Pieces(model_path)
+        pieces = _pieces(model_path)
         for rows in batches:
             made = []
             for start, length, begin, part in zip(rows["start"], rows["length"], rows["begin"], rows["part"], strict=True):
@@ -169,7 +169,7 @@ def _encode_long(docs: DataFrame, model_path: str, chunk_chars: int) -> DataFram
         return rows[["doc_id", "sha", "start"]].assign(**{k: v for k, v in zip(("a0", "a1", "b0", "b1"), zip(*[(*(a or (-1, -1)), *b) for a, b in path], strict=True), strict=True)})
 
     def traced(batches):
-        pieces = Pieces(model_path)
+        pieces = _pieces(model_path)
         for rows in batches:
             made = [trace(pieces, r.part, None if r.a0 < 0 else (r.a0 - r.begin, r.a1 - r.begin), (r.b0 - r.begin, r.b1 - r.begin)) for r in rows.itertuples()]
             yield rows[["doc_id", "sha", "start"]].assign(ids=made)
@@ -213,6 +213,7 @@ def encode(docs: DataFrame, model_path: str, long_chars: int = 100_000, chunk_ch
 
 @lru_cache(1)
 def _pieces(path: str) -> Pieces:
+    """One model for all tasks of a Python worker; its caches would otherwise add up."""
     return Pieces(path)
 
 
