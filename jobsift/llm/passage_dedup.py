@@ -2,7 +2,8 @@
 
 A text is read as lines; a long line is broken at the ends of its sentences,
 and a long sentence at its commas, so that a passage inside one long line
-counts as several lines too.  Every three consecutive lines are a window.  A
+counts as several lines too.  What is still long is cut at places chosen by the
+letters around them, which are the same wherever the passage stands.  Every three consecutive lines are a window.  A
 window that occurs again in the corpus is a repeat, and all lines that later
 occurrences cover are removed.
 """
@@ -17,12 +18,34 @@ from jobsift.llm.storage import store
 WINDOW = 3
 
 
-def text_lines(text: Column, long_line: int = 120) -> Column:
-    """The lines of a text, each with the white space that ends it; together they are the text."""
-    def broken(parts: Column, at: str) -> Column:
-        return F.flatten(F.transform(parts, lambda x: F.when(F.length(x) > long_line, F.split(x, at)).otherwise(F.array(x))))
+def _after(place: str, apart: int) -> str:
+    """Cuts after ``place``, but not within ``apart`` characters of another such place before it or of an end."""
+    return rf"(?<={place})(?<!{place}.{{1,{apart}}})(?<=.{{{apart}}})(?=.{{{apart}}})"
 
-    return broken(broken(F.split(text, r"(?<=\n)"), r"(?<=[.!?] )"), r"(?<=[,;:|] )")
+
+# About an eighth of the characters of scripts without spaces: Thai to Burmese, Khmer, kana and Han.
+_SPACELESS = "[\u0e00-\u9fff&&[{}{}]]".format(
+    "".join(chr(c) for low, high in ((0xE00, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100)) for c in range(low + 2, high, 8)),
+    "".join(f"{chr(c)}-{chr(c + 31)}" for c in range(0x4E00, 0xA000, 256)))
+
+
+def text_lines(text: Column, long_line: int = 120, long_part: int = 60) -> Column:
+    """The lines of a text, each with the white space that ends it; together they are the text.
+
+    Lengths are in bytes: scripts with more bytes a character also say more with each.
+    """
+    def broken(parts: Column, at: str, size: int, spaceless: bool = False) -> Column:
+        def is_long(x: Column) -> Column:
+            long = F.octet_length(x) > size
+            return long & (F.octet_length(x) > 2 * F.length(x)) if spaceless else long
+
+        return F.flatten(F.transform(parts, lambda x: F.when(is_long(x), F.split(x, at)).otherwise(F.array(x))))
+
+    parts = broken(F.split(text, r"(?<=\n)"), r"(?<=[.!?] |[。！？])", long_line)
+    parts = broken(parts, r"(?<=[,;:|] |[，、；：])", long_line)
+    parts = broken(parts, _after("[nrνςотйםןنة는을] ", 20), long_part)
+    parts = broken(parts, _after(r"\s(?:\S{3}|\S{5})\s", 20), long_line)  # words of these lengths occur in all scripts with spaces
+    return broken(parts, _after(_SPACELESS, 5), long_part, spaceless=True)
 
 
 def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:

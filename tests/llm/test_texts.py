@@ -97,6 +97,24 @@ def test_later_occurrences_of_a_passage_go(corpus_spark):
     assert found[4].text == "Other words. The end."
 
 
+@pytest.mark.parametrize(("letters", "longest", "space", "length"), [
+    ("abcdefghilmnoprstu", 9, " ", 55), ("абвгдежзиклмнопрсту", 9, " ", 55), ([chr(c) for c in range(0x4E00, 0x9000, 7)], 2, "", 90)])
+def test_passages_without_marks_are_found(corpus_spark, letters, longest, space, length):
+    """The texts are made up of random words."""
+    rng = random.Random(11)
+
+    def words(n: int) -> str:
+        return "".join("".join(rng.choices(letters, k=rng.randint(1, longest))) + space for _ in range(n))
+
+    rows = []
+    for i in range(0, 200, 2):
+        passage = words(length)
+        rows += [(i, words(40) + passage + words(40)), (i + 1, words(30) + passage + words(30))]
+    found = {r.doc_id: r for r in remove_repeated_passages(corpus_spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(found[i].text == t for i, t in rows[::2])
+    assert sum(found[i].removed_lines > 0 for i, _ in rows[1::2]) >= 97
+
+
 def test_odd_documents_keep_their_passages(corpus_spark, odd_documents):
     found = remove_repeated_passages(odd_documents.filter("doc_id <> 5 OR doc_id IS NULL"))
     assert found.columns == [*odd_documents.columns, "removed_lines"]
