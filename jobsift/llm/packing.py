@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Stands for the end of a text; its id follows those in the vocabulary's file.
+END_MARK = "<|endoftext|>"
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 CACHED_WORDS = 400_000
 
@@ -32,7 +35,8 @@ class WordEncoder:
     """Encodes text with a byte-level vocabulary, remembering the ids of words.
 
     The split pattern never joins a word to the white space after it, so the
-    ids of a text are those of its words one after the other.
+    ids of a text are those of its words one after the other.  An end mark inside
+    a text is one id, and what stands before and after it is encoded apart.
     """
 
     # Like the vocabulary's own pattern, with all that stands between white space in one match.
@@ -48,6 +52,7 @@ class WordEncoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._end_mark = array("I", [len(ranks)]).tobytes()
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -62,6 +67,8 @@ class WordEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if END_MARK in text:
+            return self._end_mark.join(map(self, text.split(END_MARK)))
         if "\0" in text or self._separators.search(text):
             return self._encode(text)
         words, known = self._split(text), self._known

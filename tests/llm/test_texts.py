@@ -12,14 +12,12 @@ from jobsift.llm.packing import WordEncoder, pack, sum_of_squares, token_pieces
 from jobsift.llm.passage_dedup import remove_repeated_passages
 from jobsift.llm.text_quality import fit_quality, train
 
-PARTS = ["a", "b", "'s", "the", " ", "  ", "\n", "\n\n", "日", "é", "1", "\x00", "🙂", "\t", "\r\n", "\xa0", "\x1d", ".", "A", "!!"]
+PARTS = ["a", "b", "'s", "the", " ", "  ", "\n", "\n\n", "日", "é", "1", "\x00", "🙂", "\t", "\r\n", "\xa0", "\x1d", ".", "A", "!!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizers_dir):
-    found = Tokenizer.from_file(f"{tokenizers_dir}/byte_bpe_50k.json")
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(f"{tokenizers_dir}/byte_bpe_50k.json")
 
 
 def test_word_ids_are_the_tokenizers_ids(tokenizers_dir, tokenizer):
