@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from jobsift.llm.storage import store
 
 PERMUTATIONS = 128
-BANDS = 16
+BANDS = 32
 _AT_ONCE = 2048  # shingles that are permuted together
 _LOWEST = -(2**63)
 
@@ -77,7 +77,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     ``doc_id``.  Returns ``left`` and ``right``, the names of two classes, and
     their exact ``jaccard``; and for every member of a class of several a row
     with its ``doc_id`` as ``right`` and ``jaccard`` 1.  Candidates agree in a
-    whole band of the signature.  Null texts and those without words are alike.
+    whole band of the signature: fewer than one pair in a million is missed at a
+    similarity of 0.8, but about one in eight at 0.5.  Null texts and those
+    without words are alike.
     """
     @F.pandas_udf("array<bigint>")
     def shingles(texts: pd.Series) -> pd.Series:

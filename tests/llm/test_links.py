@@ -101,6 +101,16 @@ def test_minhash_pairs(corpus_spark, odd_documents):
     assert {(2, 3), (2, 4)} <= {(r.left, r.right) for r in minhash.near_duplicates(odd_documents).collect()}
 
 
+def test_pairs_just_above_the_limit_are_found(corpus_spark):
+    """Made-up texts; each pair shares 86 of 106 shingles."""
+    rows = []
+    for i in range(0, 800, 2):
+        words = [f"w{i}x{k}" for k in range(110)]
+        rows += [(i, " ".join(words[:100])), (i + 1, " ".join(words[:90] + words[100:]))]
+    found = minhash.near_duplicates(corpus_spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == 400 and all(r.right == r.left + 1 and r.jaccard == 86 / 106 for r in found)
+
+
 def test_archive_round_trip(corpus_spark):
     pages = [(1, "http://a.example/", "<p>é</p>" * 9000), (2, None, "<p>é</p>" * 9000), (3, "http://b.example/\r\nX: y", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"),
              (7, "u", "WARC/1.1\r\n\r\n0\r\n\r\n" * 20)]
