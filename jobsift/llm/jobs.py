@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import minhash, packing, passage_dedup, sentencepiece_scan, simhash, url_rules, vector_search, warc
+from jobsift.llm import centroids, license_texts, minhash, packing, passage_dedup, sentencepiece_scan, simhash, url_rules, vector_search, warc
 from jobsift.llm.language_id import fit_languages
 from jobsift.llm.storage import store
 from jobsift.llm.text_quality import fit_quality
@@ -89,3 +89,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_edited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How alike MinHash finds every document to an edited copy and to the next document."""
     return minhash.edit_likeness(_table(spark, tables_dir, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors in sixteen clusters, with a checksum of each cluster's centroid."""
+    found = centroids.cluster(_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or carries."""
+    found = license_texts.scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

@@ -48,7 +48,7 @@ def text_lines(text: Column, long_line: int = 120, long_part: int = 60) -> Colum
     return broken(parts, _after(_SPACELESS, 5), long_part, spaceless=True)
 
 
-def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
+def once(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """``rows`` with a further column that Spark computes once a row, however often lambdas use it."""
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
@@ -60,7 +60,7 @@ def _windows(docs: DataFrame) -> DataFrame:
     """
     hashes = F.transform(text_lines(F.col("text")), lambda x: F.xxhash64(F.trim(F.translate(x, "\r\n\t", "   "))))
     places = F.sequence(F.lit(1), F.greatest(F.size("hashes") - WINDOW, F.lit(0)) + 1)
-    return (_once(docs.select("doc_id", "text"), hashes, "hashes")
+    return (once(docs.select("doc_id", "text"), hashes, "hashes")
             .select("doc_id", F.posexplode(F.transform(places, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))).alias("place", "window")))
 
 
@@ -85,8 +85,8 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     removed = F.flatten(F.transform("_covered", lambda at: F.sequence(at, at + WINDOW - 1)))
     places = F.sequence(F.lit(0), F.size("_parts") - 1)
     changed = F.col("_covered").isNotNull()
-    marked = _once(docs.join(covered, "doc_id", "left"), F.when(changed, text_lines(F.col("text"))), "_parts")
-    marked = _once(marked, F.when(changed & F.col("_parts").isNotNull(), F.array_except(places, removed)), "_kept")
+    marked = once(docs.join(covered, "doc_id", "left"), F.when(changed, text_lines(F.col("text"))), "_parts")
+    marked = once(marked, F.when(changed & F.col("_parts").isNotNull(), F.array_except(places, removed)), "_kept")
     text = F.array_join(F.transform("_kept", lambda i: F.get("_parts", i)), "")
     return (marked.withColumn("text", F.coalesce(text, F.col("text")))
             .withColumn("removed_lines", F.when(F.col("_kept").isNotNull(), F.size("_parts") - F.size("_kept")).otherwise(0))
