@@ -144,7 +144,9 @@ def with_next_text(docs: DataFrame, compare, schema: str) -> DataFrame:
             yield pd.DataFrame(made, columns=names)
 
     names = [c.strip().split()[0] for c in schema.split(",")]
-    return dealt.select("doc_id", "text", "guest").mapInPandas(compared, schema)
+    # As text, since pandas makes floating point of integers beside a null.
+    made = dealt.select(F.col("doc_id").cast("string"), "text", "guest").mapInPandas(compared, schema.replace("doc_id bigint", "doc_id string"))
+    return made.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def edit_likeness(docs: DataFrame) -> DataFrame:

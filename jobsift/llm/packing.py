@@ -16,7 +16,6 @@ import re
 from array import array
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,12 +157,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 16_384) -> D
     pieces = pieces.drop("sequence_id", "offset")
     shards = max(1, math.ceil(pieces.count() / shard_rows))
 
-    def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], kind="stable")
-        sequence, offset = sum_of_squares(rows["length"].to_numpy(np.int64), capacity)
-        return rows.assign(sequence_id=rows["_shard"].to_numpy(np.int64) * 2**32 + sequence, offset=offset).drop(columns="_shard")
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        sequence, offset = sum_of_squares(rows["length"].to_numpy(), capacity)
+        first = rows["_shard"][0].as_py() * 2**32
+        return rows.drop_columns("_shard").append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
-    return (pieces.withColumn("_shard", shard).groupBy("_shard")
-            .applyInPandas(pack_shard, f"{schema}, sequence_id bigint, offset bigint"))
+    return (pieces.withColumn("_shard", shard).repartition(shards, "_shard").groupBy("_shard")
+            .applyInArrow(pack_shard, f"{schema}, sequence_id bigint, offset bigint"))

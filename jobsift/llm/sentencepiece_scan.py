@@ -13,17 +13,20 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.storage import store
 
 SPACE = "▁"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 300_000
+AT_ONCE = 200  # texts that are encoded and passed on together
 Piece = tuple[int, int]  # where it begins and ends in the text
 
 
@@ -117,17 +120,39 @@ def transfer(pieces: Pieces, text: str, start: int, stop: int) -> list[tuple[Pie
             for i in range(len(entries)) if mask >> i & 1]
 
 
-def true_path(tables: list[list[tuple[Piece | None, Piece]]], length: int) -> list[tuple[Piece | None, Piece]]:
-    """The first and last piece of each chunk on the one path from the beginning to the end of the text."""
-    possible: list[set] = [{None}]
-    for table in tables:
-        possible.append({b for a, b in table if a in possible[-1]})
-    path, last = [], next(p for p in possible[-1] if p[1] == length)
-    for table, before in zip(reversed(tables), reversed(possible[:-1]), strict=True):
-        first = next(a for a, b in table if b == last and a in before)
-        path.append((first, last))
-        last = first
-    return path[::-1]
+Table = list[tuple[Piece | None, Piece]]
+
+
+def combine(before: Table, after: Table) -> Table:
+    """The transfer table of two neighbours, be they chunks or combined chunks."""
+    onward: dict[Piece | None, list[Piece]] = {}
+    for a, b in after:
+        onward.setdefault(a, []).append(b)
+    return list(dict.fromkeys((a, c) for a, b in before for c in onward.get(b, ())))
+
+
+def true_path(tables: list[Table], length: int) -> Table:
+    """The first and last piece of each chunk on the one path from the beginning to the end of the text.
+
+    Neighbours are combined until one table spans the text.  Going back, each
+    combined table tells which piece lies between its halves.
+    """
+    levels = [tables]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append([combine(*below[i:i + 2]) if i + 1 < len(below) else below[i] for i in range(0, len(below), 2)])
+    path = [next((a, b) for a, b in levels.pop()[0] if a is None and b[1] == length)]
+    for level in reversed(levels):
+        halves: Table = []
+        for i, (first, last) in enumerate(path):
+            if 2 * i + 1 == len(level):
+                halves.append((first, last))
+                continue
+            onward = {a for a, b in level[2 * i + 1] if b == last}
+            between = next(b for a, b in level[2 * i] if a == first and b in onward)
+            halves += [(first, between), (between, last)]
+        path = halves
+    return path
 
 
 def trace(pieces: Pieces, text: str, first: Piece | None, last: Piece) -> list[int]:
@@ -143,6 +168,7 @@ def trace(pieces: Pieces, text: str, first: Piece | None, last: Piece) -> list[i
 
 def _encode_long(docs: DataFrame, model_path: str, chunk_chars: int) -> DataFrame:
     """``doc_id``, ``sha`` and ``ids`` of long texts, with a task's work bounded by a chunk."""
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas makes floating point of integers beside a null
     margin = 64
     text = F.concat(F.lit(" "), F.translate("text", SPACE, " "))
     begin = F.greatest(F.col("start") - margin, F.lit(0))
@@ -174,7 +200,7 @@ def _encode_long(docs: DataFrame, model_path: str, chunk_chars: int) -> DataFram
             made = [trace(pieces, r.part, None if r.a0 < 0 else (r.a0 - r.begin, r.a1 - r.begin), (r.b0 - r.begin, r.b1 - r.begin)) for r in rows.itertuples()]
             yield rows[["doc_id", "sha", "start"]].assign(ids=made)
 
-    key = "doc_id bigint, sha string, start int"
+    key = "doc_id string, sha string, start int"
     spans = (chunks.select("doc_id", "sha", "start", "length", "begin", "part").mapInPandas(tables, f"{key}, length int, ends {ends}")
              .groupBy("doc_id", "sha").applyInPandas(paths, f"{key}, a0 int, a1 int, b0 int, b1 int"))
     same = chunks["doc_id"].eqNullSafe(spans["doc_id"]) & (chunks["sha"] == spans["sha"]) & (chunks["start"] == spans["start"])
@@ -196,19 +222,22 @@ def encode(docs: DataFrame, model_path: str, long_chars: int = 100_000, chunk_ch
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
     # Decoding where the ids are made needs no second Python worker beside this one.
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def code(texts: pd.Series) -> pd.DataFrame:
-        pieces, texts = _pieces(model_path), texts.fillna("").tolist()
-        made = [each for i in range(0, len(texts), 200) for each in pieces.encode(texts[i:i + 200])]
-        same = [pieces.decode(ids) == text if verify else None for ids, text in zip(made, texts, strict=True)]
-        return pd.DataFrame({"ids": pd.Series(made, dtype="object"), "restored": pd.Series(same, dtype="object")})
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(model_path)
+        for batch in batches:
+            for rows in (batch.slice(i, AT_ONCE) for i in range(0, len(batch), AT_ONCE)):
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                made = pieces.encode(texts)
+                ends = np.cumsum([0, *map(len, made)], dtype=np.int32)
+                same = [pieces.decode(ids) == text if verify else None for ids, text in zip(made, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(ends, np.concatenate(made)), pa.array(same, pa.bool_())], ["doc_id", "text", "ids", "restored"])
 
     is_long = F.coalesce(F.length("text") > long_chars, F.lit(False))
     long = docs.filter(is_long).withColumn("sha", F.sha2("text", 256))
     coded = _encode_long(long, model_path, chunk_chars)
-    whole = long.join(coded, long["doc_id"].eqNullSafe(coded["doc_id"]) & (long["sha"] == coded["sha"])).select(long["doc_id"], "text", "ids")
+    whole = long.join(coded, long["doc_id"].cast("string").eqNullSafe(coded["doc_id"]) & (long["sha"] == coded["sha"])).select(long["doc_id"], "text", "ids")
     whole = whole.withColumn("restored", decode("ids", model_path) == F.col("text") if verify else F.lit(None).cast("boolean"))
-    return docs.filter(~is_long).withColumn("c", code("text")).select("doc_id", "text", "c.ids", "c.restored").union(whole)
+    return docs.filter(~is_long).mapInArrow(code, "doc_id bigint, text string, ids array<int>, restored boolean").union(whole)
 
 
 @lru_cache(1)

@@ -8,30 +8,32 @@ they belong to, orders them, checks the total length, and joins the chunks.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.storage import store
 from jobsift.session import work_path
 
 END = b"\r\n"
-RECORDS = ("page_id bigint, record_id string, record_type string, refers_to string, digest string, "
+RECORDS = ("page_id string, record_id string, record_type string, refers_to string, digest string, "
            "origin_id string, segment int, total_length bigint, block binary")
 _SPECIAL = re.compile(r"[\x00-\x20\x7f]")
 
 
+def _content() -> Column:
+    return F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+
+
 def plan_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """``page_id``, ``digest`` and ``refers_to`` of each page that repeats the content of a smaller ``page_id``.
 
     Content of fewer than ``min_bytes`` bytes is never a revisit.
     """
-    content = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    digests = store(pages.select("page_id", F.length(content).alias("size"), F.sha2(content, 256).alias("digest"))
+    digests = store(pages.select("page_id", F.length(_content()).alias("size"), F.sha2(_content(), 256).alias("digest"))
                     .filter(F.col("size") >= min_bytes), "page_digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     return digests.join(first, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
@@ -53,17 +55,15 @@ def write_archive(pages: DataFrame, revisits: DataFrame, path: str, segment_byte
             made = []
             for page_id, url, html, digest, refers_to in rows.itertuples(index=False):
                 content = (html or "").encode("utf-8", "replace")
-                name = lambda key, of: f"urn:page:{key}:{of[:16]}"
-                repeats = isinstance(digest, str)
-                digest = digest if repeats else hashlib.sha256(content).hexdigest()
-                record_id = name(page_id, digest)
+                name = lambda key: f"urn:page:{key}:{digest[:16]}"
+                record_id = name(page_id)
                 uri = _SPECIAL.sub(lambda m: f"%{ord(m[0]):02X}", url) if url else f"urn:page:{page_id}"
                 fields = {"Page-ID": page_id, "WARC-Target-URI": uri, "WARC-Payload-Digest": f"sha256:{digest}",
                           "Content-Type": "application/http;msgtype=response"}
                 head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
-                if repeats:
+                if isinstance(refers_to, str):
                     profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-                    made.append(_record("revisit", record_id, fields | {"WARC-Refers-To": f"<{name(int(refers_to), digest)}>", "WARC-Profile": profile}, head))
+                    made.append(_record("revisit", record_id, fields | {"WARC-Refers-To": f"<{name(refers_to)}>", "WARC-Profile": profile}, head))
                     continue
                 chunks = [content[i:i + chunk_bytes] for i in range(0, len(content), chunk_bytes)]
                 block = head + b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in [*chunks, b""])
@@ -77,7 +77,9 @@ def write_archive(pages: DataFrame, revisits: DataFrame, path: str, segment_byte
                     made.append(_record("response" if number == 1 else "continuation", record_id if number == 1 else f"{record_id}:{number}", fields | segment, part))
             yield pd.DataFrame({"record": made})
 
-    marked = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select("page_id", "url", "html", "digest", F.col("refers_to").cast("string"))
+    # Ids go as text, since pandas makes floating point of integers beside a null.
+    marked = (pages.select("page_id", "url", "html", F.sha2(_content(), 256).alias("digest")).join(revisits, ["page_id", "digest"], "left")
+              .select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string")))
     # A record's bytes pass through a text column unchanged; the line end that follows each completes the record.
     (marked.mapInPandas(records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", END.decode()).option("maxRecordsPerFile", 2000).text(path))
@@ -95,7 +97,7 @@ def _records(data: bytes) -> Iterator[tuple]:
         if at > len(data):
             raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
         page, total = fields.get("page-id", ""), fields.get("warc-segment-total-length")
-        yield (int(page) if page.lstrip("-").isdigit() else None, fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"),
+        yield (page if page.lstrip("-").isdigit() else None, fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"),
                fields.get("warc-payload-digest", "").removeprefix("sha256:"), fields.get("warc-segment-origin-id"),
                int(fields.get("warc-segment-number", 0)), int(total) if total else None, data[start:at])
 
@@ -129,7 +131,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             for data in files["content"]:
                 found = list(_records(data))
                 for i in range(0, len(found), 500):
-                    yield pd.DataFrame(found[i:i + 500], columns=names).astype({"page_id": "Int64", "total_length": "Int64"})
+                    yield pd.DataFrame(found[i:i + 500], columns=names).astype({"total_length": "Int64"})
 
     @F.pandas_udf("binary")
     def decode(blocks: pd.Series) -> pd.Series:
@@ -138,13 +140,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     parsed = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInPandas(parse, RECORDS)
     whole = parsed.filter("segment = 0")
     parts = parsed.filter("segment > 0").groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
-        F.array_sort(F.collect_set(F.struct("segment", "total_length", "block"))).alias("parts"),
+        F.array_sort(F.collect_set(F.struct("segment", "total_length", "block"))).alias("parts"), F.count_if(F.col("segment") == 1).alias("copies"),
         *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("page_id", "record_type", "refers_to", "digest")])
     joined = F.aggregate(F.transform("parts", lambda p: p["block"]), F.lit(b"").cast("binary"), lambda a, b: F.concat(a, b))
     complete = (F.length("block") == F.element_at("parts", -1)["total_length"]) & (F.size("parts") == F.element_at("parts", -1)["segment"])
     checked = F.when(complete, F.col("block")).otherwise(F.raise_error(F.concat(F.lit("a segment is missing: "), F.col("record_id"))))
     columns = ["page_id", "record_id", "record_type", "refers_to", "digest", "block"]
-    records = whole.select(*columns).union(parts.withColumn("block", joined).withColumn("block", checked).select(*columns))
+    # Repeated records have equal ids and segments; each comes back.
+    joined_records = parts.withColumn("block", joined).withColumn("block", checked).withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
+    records = whole.select(*columns).union(joined_records.select(*columns)).withColumn("page_id", F.col("page_id").cast("bigint"))
     payload = decode(F.when(F.col("record_type") == "response", F.col("block")))
     return records.withColumn("payload", payload).drop("block")
 

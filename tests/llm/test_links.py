@@ -87,6 +87,7 @@ def test_minhash_estimates_and_edits(odd_documents):
         cut, after = len(text) // 3, order[(i + 1) % len(order)][1]
         want.append(hashlib.sha256((text[:len(text) - cut] + after[:cut]).encode()).hexdigest())
     assert sorted(r.edited_sha256 for r in rows) == sorted(want)
+    assert sorted(str(r.doc_id) for r in rows) == sorted(str(r.doc_id) for r in odd_documents.collect())
     words = [str(i) for i in range(1000)]
     a, b = minhash.signature(" ".join(words)), minhash.signature(" ".join(words[:600] + [f"x{i}" for i in range(400)]))
     assert abs(minhash.likeness(a, b) - 596 / 1396) < 0.15
@@ -126,6 +127,16 @@ def test_archive_round_trip(corpus_spark):
     assert warc.archive_pages(table.limit(0)).count() == 0
 
 
+def test_archived_ids_and_copies_come_back(corpus_spark):
+    """Made-up pages: repeated rows, long and short, an id twice with other content, a null id and one beyond 2**53."""
+    long = "<p>some words</p>" * 3000
+    pages = [(2**53 + 1, "u", long), (2**53 + 1, "u", long), (3, "u", "short"), (3, "u", "short"), (None, "u", "no id"), (5, "u", long), (5, "u", "other content " * 20)]
+    rows = warc.archive_pages(corpus_spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)).collect()
+    want = sorted((str(i), hashlib.sha256(html.encode()).hexdigest()) for i, _, html in pages)
+    assert sorted((str(r.page_id), r.payload_digest) for r in rows) == want
+    assert {(r.page_id, r.refers_to) for r in rows if r.record_type == "revisit"} == {(2**53 + 1, 5)}
+
+
 def test_url_rules(corpus_spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
     want = {"http://Example.COM/en/x": ("example.com", "/en/x", "example.com/en/", "block"), "https://www.example.com/en/?q": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -166,11 +177,12 @@ def test_piece_ids_are_the_library_s(corpus_spark, odd_documents, tokenizers_dir
     path = f"{tokenizers_dir}/piece_bpe_32k.model"
     library, rng = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(1)
     texts = ["".join(rng.choice(["a", "b", "th", "e", " ", "  ", "\n", "日", "é", "in", "g", "1", "\x00", "🙂", "▁", "s"]) for _ in range(rng.randint(0, 60))) for _ in range(300)]
-    docs = corpus_spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, None), (900, "the thing " * 40)], "doc_id bigint, text string")
+    docs = corpus_spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, None), (2**53 + 1, "the thing " * 40), (None, "a text without an id " * 9)], "doc_id bigint, text string")
     for long_chars in (10**6, 10):
         coded = sentencepiece_scan.encode(docs, path, long_chars, 16)
+        assert coded.filter(f"doc_id = {2**53 + 1}").count() == 1
         rows = coded.select("text", "ids", sentencepiece_scan.decode("ids", path).alias("back")).collect()
-        assert len(rows) == len(texts) + 3
+        assert len(rows) == len(texts) + 4
         for r in rows:
             assert r.ids == library.encode(r.text or "") and r.back == (r.text or "").replace("▁", " ")
     assert sentencepiece_scan.encode(odd_documents.filter("doc_id < 9"), path).count() == 8
