@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobsift import rules
 from jobsift.operators.dispositions import (
-    ACCEPTED, BLOCKED, DUPLICATE, NO_ID, TITLE_MISS, CARRIED, first_sightings, keyed_cards)
+    ACCEPTED, BLOCKED, DUPLICATE, NO_ID, TITLE_MISS, CARRIED, Dispositions, accepted_cards, first_sightings, keyed_cards, with_winners)
 from jobsift.session import cut_lineage
 
 CAPPED = "capped"
@@ -59,16 +59,16 @@ def accept_under_caps(eligible: DataFrame, opened: DataFrame, per_search: int, p
 
 
 def cap_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame, searches: DataFrame,
-                     per_search: int, per_location: int, blocklist=None) -> DataFrame:
-    """One disposition per distinct card; those that only a cap keeps out are ``capped``.
+                     per_search: int, per_location: int, blocklist=None) -> Dispositions:
+    """One disposition per distinct card, and the accepted cards; those that only a cap keeps out are ``capped``.
 
     A search accepts at most ``per_search`` cards, and none if its location
     group had ``per_location`` accepted ones before the search's first card.
     """
     blocklist = rules.DEFAULT_BLOCKLIST if blocklist is None else blocklist
     keyed = keyed_cards(cards.select("search_id", "data_job_id", "hrefs", *CARRIED))
-    firsts = cut_lineage(first_sightings(keyed, profiles, seen, blocklist)
-                         .select("run_id", "search_id", "job_id", "seq", "seen", "title_ok", "blocked"))
+    sightings = first_sightings(keyed, profiles, blocklist)
+    firsts = cut_lineage(with_winners(sightings, seen).drop("accepted_seq"))
     eligible = firsts.filter("not seen and title_ok and not blocked").select("run_id", "search_id", "job_id", "seq")
     accepted = accept_under_caps(eligible, _with_groups(keyed, searches), per_search, per_location)
     taken = accepted.groupBy("run_id", "job_id").agg(F.min("seq").alias("taken"))
@@ -78,8 +78,9 @@ def cap_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame, sea
                        .when(~F.col("title_ok"), TITLE_MISS)
                        .when(F.col("blocked"), BLOCKED)
                        .when(F.col("taken") == F.col("seq"), ACCEPTED)
-                       .otherwise(CAPPED).alias("first")))
+                       .otherwise(CAPPED).alias("first_disposition")))
     ids = ["run_id", "seq", "search_id", "candidate_id", "job_id"]
-    return (keyed.select(*ids).distinct().join(decided, ["run_id", "search_id", "job_id", "seq"], "left")
+    every = (keyed.select(*ids).distinct().join(decided, ["run_id", "search_id", "job_id", "seq"], "left")
             .select(*ids, F.when(F.col("job_id").isNull(), NO_ID)
-                    .otherwise(F.coalesce("first", F.lit(DUPLICATE))).alias("disposition")))
+                    .otherwise(F.coalesce("first_disposition", F.lit(DUPLICATE))).alias("disposition")))
+    return Dispositions(every, accepted_cards(sightings, decided))

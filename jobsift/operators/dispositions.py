@@ -12,9 +12,9 @@ Within a run, in ``seq`` order, the first rule that applies wins:
 Only the first sighting of a job in a search can be anything but a
 duplicate, so the checks run on those first sightings (one row per search
 and job), and the run-level winner is the smallest eligible ``seq`` per run
-and job.  The first step is a partial aggregate, so a job that floods a run
-is combined on the map side instead of landing whole in one task; the
-second is a window over those first sightings only.  Every card
+and job.  Both are partial aggregates over narrow rows, so a job that floods a
+run is combined on the map side instead of landing whole in one task, and
+texts are fetched for accepted cards only.  Every card
 then takes its disposition from one equi-join on (search_id, job_id); a
 search spans at most a thousand results, so that key cannot grow hot.
 """
@@ -30,11 +30,14 @@ from pyspark.sql import functions as F
 from jobsift import rules
 from jobsift.functions import ids, text as tx
 from jobsift.operators.cards import first_seen, title_patterns
+from jobsift.sinks.tables import write_snapshot
 from jobsift.tables import broadcast_if_small
 
 NO_ID, DUPLICATE, TITLE_MISS, BLOCKED, ACCEPTED = (
     "no_id", "duplicate", "title_miss", "blocked", "accepted")
 
+PARTS = 32  # into which the searches of a run are dealt to find each job's winner
+
 # Card columns carried with each first sighting, enough to build a posting.
 CARRIED = ["run_id", "seq", "candidate_id", "text", "company_text", "location_text",
            "search_location", "zipcode", "captured_at"]
@@ -66,39 +69,57 @@ def keyed_cards(cards: DataFrame) -> DataFrame:
 class Dispositions(NamedTuple):
     cards: DataFrame      # one row per distinct card with its disposition
     accepted: DataFrame   # accepted cards with the columns in CARRIED
-    firsts: DataFrame     # first sightings per (search_id, job_id) with flags
 
 
-def first_sightings(keyed: DataFrame, profiles: DataFrame, seen: DataFrame,
-                    blocklist) -> DataFrame:
-    """First sighting per (search_id, job_id) with its checks and run winner."""
+def first_sightings(keyed: DataFrame, profiles: DataFrame, blocklist) -> DataFrame:
+    """First sighting per (search_id, job_id) with what its text passes: ``title_ok`` and ``blocked``.
+
+    It is written, so that later steps read only the columns they need.
+    """
     firsts = first_seen(keyed.filter(F.col("job_id").isNotNull())
                         .select("search_id", "job_id", *CARRIED), ["search_id", "job_id"])
-    pats = broadcast_if_small(title_patterns(profiles))
-    # ``seen`` holds job ids seen by every run, or (run_id, job_id) pairs when
-    # each run has its own seen set.
-    seen_keys = ["run_id", "job_id"] if "run_id" in seen.columns else ["job_id"]
-    flagged = (firsts.join(pats, "candidate_id", "left")
-               .join(seen.select(*seen_keys).distinct().withColumn("seen", F.lit(True)), seen_keys, "left")
-               .withColumns({
-                   "seen": F.coalesce(F.col("seen"), F.lit(False)),
-                   "title_ok": tx.matches_title_filters(F.col("text"), F.col("title_pattern")),
-                   "blocked": tx.hits_blocklist(F.col("text"), blocklist),
-               })
+    flagged = (firsts.join(broadcast_if_small(title_patterns(profiles)), "candidate_id", "left")
+               .withColumns({"title_ok": tx.matches_title_filters(F.col("text"), F.col("title_pattern")),
+                             "blocked": tx.hits_blocklist(F.col("text"), blocklist)})
                .drop("title_pattern"))
-    # The run winner is the smallest eligible seq per (run, job).  A window
-    # over the first sightings keeps it in one pass (the join form would
-    # recompute the first-sighting aggregate); its groups hold one row per
-    # search of the run that saw the job, however many cards there were.
-    eligible = ~F.col("seen") & F.col("title_ok") & ~F.col("blocked")
-    run_job = Window.partitionBy("run_id", "job_id")
+    return write_snapshot(flagged, "first_sightings")
+
+
+def with_winners(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ids and checks of ``firsts`` with ``seen`` and ``accepted_seq``, the run's first eligible sighting of the job.
+
+    ``seen`` holds job ids seen by every run, or (run_id, job_id) pairs when
+    each run has its own seen set.  A run's searches are dealt into
+    :data:`PARTS` parts.  Each part of a job's sightings is one row before the
+    job is looked up and its parts are compared, so the sightings of a promoted
+    job never meet in one task.
+    """
+    part = F.pmod(F.xxhash64("search_id"), F.lit(PARTS)).alias("part")
+    narrow = firsts.select("run_id", "search_id", "job_id", "seq", "title_ok", "blocked", part)
+    seen_keys = ["run_id", "job_id"] if "run_id" in seen.columns else ["job_id"]
+    eligible = F.when(F.col("title_ok") & ~F.col("blocked"), F.col("seq"))
+    parts = (narrow.groupBy("run_id", "job_id", "part").agg(F.min(eligible).alias("first_eligible"))
+             .join(seen.select(*seen_keys).distinct().withColumn("seen", F.lit(True)), seen_keys, "left")
+             .withColumn("seen", F.coalesce("seen", F.lit(False))))
+    earliest = F.min(F.when(~F.col("seen"), F.col("first_eligible"))).over(Window.partitionBy("run_id", "job_id"))
+    winners = parts.select("run_id", "job_id", "part", "seen", earliest.alias("accepted_seq"))
+    return narrow.join(winners, ["run_id", "job_id", "part"]).drop("part")
+
+
+def decide(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """``first_disposition`` of every first sighting, with its ids and ``seq``."""
     acc = F.col("accepted_seq")
-    return (flagged.withColumn("accepted_seq", F.min(F.when(eligible, F.col("seq"))).over(run_job))
-            .withColumn("first_disposition",
-                        F.when(F.col("seen") | (acc.isNotNull() & (F.col("seq") > acc)), F.lit(DUPLICATE))
-                        .when(~F.col("title_ok"), F.lit(TITLE_MISS))
-                        .when(F.col("blocked"), F.lit(BLOCKED))
-                        .otherwise(F.lit(ACCEPTED))))
+    verdict = (F.when(F.col("seen") | (acc.isNotNull() & (F.col("seq") > acc)), F.lit(DUPLICATE))
+               .when(~F.col("title_ok"), F.lit(TITLE_MISS))
+               .when(F.col("blocked"), F.lit(BLOCKED))
+               .otherwise(F.lit(ACCEPTED)))
+    return with_winners(firsts, seen).select("run_id", "search_id", "job_id", "seq", verdict.alias("first_disposition"))
+
+
+def accepted_cards(firsts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The accepted first sightings with the columns of a posting; only they are looked up with their text."""
+    taken = verdicts.filter(F.col("first_disposition") == F.lit(ACCEPTED)).select("search_id", "job_id")
+    return firsts.join(taken, ["search_id", "job_id"], "left_semi").select("search_id", "job_id", *CARRIED)
 
 
 def card_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame,
@@ -108,10 +129,11 @@ def card_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame,
     keyed = keyed_cards(cards.select("run_id", "seq", "search_id", "candidate_id", "data_job_id",
                                      "hrefs", *[c for c in CARRIED if c not in
                                                 ("run_id", "seq", "candidate_id")]))
-    firsts = first_sightings(keyed, profiles, seen, blocklist)
+    firsts = first_sightings(keyed, profiles, blocklist)
+    decisions = decide(firsts, seen)
     slim_cols = ["run_id", "seq", "search_id", "candidate_id", "job_id"]
     with_id = keyed.filter(F.col("job_id").isNotNull()).select(*slim_cols)
-    verdicts = firsts.select("search_id", "job_id", F.col("seq").alias("first_seq"),
+    verdicts = decisions.select("search_id", "job_id", F.col("seq").alias("first_seq"),
                              "first_disposition")
     # Copies of a card share (search_id, job_id), so they meet in the join's
     # partitions and are dropped there without another shuffle.
@@ -124,6 +146,4 @@ def card_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame,
              .dropDuplicates(["run_id", "seq"])
              .withColumn("disposition", F.lit(NO_ID)))
     all_cards = decided.unionByName(no_id)
-    accepted = (firsts.filter(F.col("first_disposition") == F.lit(ACCEPTED))
-                .select("search_id", "job_id", *CARRIED))
-    return Dispositions(all_cards, accepted, firsts)
+    return Dispositions(all_cards, accepted_cards(firsts, decisions))

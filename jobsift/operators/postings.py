@@ -17,14 +17,21 @@ POSTING_COLUMNS = ["run_id", "seq", "search_id", "candidate_id", "source_job_id"
                    "job_url_type"]
 
 
-def latest_apply_links(detail_pages: DataFrame) -> DataFrame:
-    """Apply control of each job's latest detail page (largest ``captured_at``).
+def latest_pages(detail_pages: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The rows of ``detail_pages`` that hold the latest page of a job in ``jobs`` (job_id).
 
-    Every page is parsed where it lies and only the small parsed rows are
-    shuffled -- the HTML never is.  The latest page per job is a partial
-    ``max_by`` aggregate.
+    Their keys are found from two narrow columns.  While the keys are few,
+    Spark broadcasts them and pages stay where they lie; beyond that it first
+    drops most other pages by a Bloom filter, so little HTML is shuffled.
     """
-    links = extract_apply_links(detail_pages)
+    keys = (detail_pages.select("job_id", "captured_at").join(jobs.select("job_id").distinct(), "job_id", "left_semi")
+            .groupBy("job_id").agg(F.max("captured_at").alias("captured_at")))
+    return detail_pages.join(keys, ["job_id", "captured_at"], "left_semi")
+
+
+def latest_apply_links(detail_pages: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Apply control on the latest detail page (largest ``captured_at``) of each job in ``jobs``; no other page is parsed."""
+    links = extract_apply_links(latest_pages(detail_pages, jobs))
     return (links.groupBy("job_id")
             .agg(F.max_by(F.struct("captured_at", "status", "apply_href", "resolved_url",
                                    "control_text"), F.col("captured_at")).alias("p"))
@@ -58,7 +65,8 @@ def build_postings(accepted: DataFrame, detail_pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("text").contains(rules.EASY_APPLY), F.lit(False)).alias("is_easy_apply"))
     # The parsed links are joined without a hint: AQE sees their real size at
     # run time and broadcasts them when small, shuffling otherwise.
-    links = (latest_apply_links(detail_pages).withColumnRenamed("job_id", "source_job_id")
+    needed = base.filter(~F.col("is_easy_apply")).select(F.col("source_job_id").alias("job_id"))
+    links = (latest_apply_links(detail_pages, needed).withColumnRenamed("job_id", "source_job_id")
              .select("source_job_id", "status", "apply_href", "resolved_url"))
     joined = base.join(links, "source_job_id", "left")
     apply_url = F.when(F.col("is_easy_apply"), F.col("url")).otherwise(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import rules
-from jobsift.operators import caps, history as H, postings as P, reports as R
+from jobsift.operators import history as H, postings as P, reports as R
+from jobsift.operators.capped_run import cap_dispositions
 from jobsift.operators.dispositions import card_dispositions as dispose, seen_ids
 from jobsift.session import work_path
 from jobsift.sinks import publish as pub, tables as sinks
@@ -72,7 +73,7 @@ def quarantine(accepted: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Accepted non-Easy-Apply jobs whose apply link cannot be resolved, with the page HTML."""
     jobs = (accepted.filter(~F.coalesce(F.col("text").contains(rules.EASY_APPLY), F.lit(False)))
             .select("job_id").distinct())
-    latest = P.latest_apply_links(detail_pages)
+    latest = P.latest_apply_links(detail_pages, jobs)
     j = jobs.join(latest, "job_id", "left")
     resolved = F.coalesce(F.col("resolved_url").startswith("http"), F.lit(False))
     reason = (F.when(F.col("status").isNull(), F.lit("no_detail_page"))
@@ -145,24 +146,22 @@ def publish_positions(spark: SparkSession, base_dir: str, as_of: dt.datetime = r
 
 
 def run_extraction(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
-                   blocklist=None, transport=None) -> DataFrame:
+                   blocklist=None, transport=None, dispositions_path: str | None = None) -> DataFrame:
     """The whole run for one batch; returns the capped postings.
 
     Sinks written under the checkpoint root: dispositions, postings, the next
     history snapshot, the CSV export, positions with receipts and resends,
-    and the run summary.  Caps apply after dedupe, so a job cut by a cap is
-    not offered to a later search of the same run; it stays out of history
-    and can be accepted by the next run.
+    and the run summary.  A job cut by a cap is ``capped``: a later search of
+    the same run may still take it, or else the next run.
     """
-    t, d = _batch(spark, base_dir, as_of, blocklist)
+    t = Tables(spark, base_dir)
     s = t.settings_row()
     search_cap = rules.DEFAULT_SEARCH_CAP if s.get("total_run_limit") is None else s["total_run_limit"]
     loc_cap = (rules.DEFAULT_LOCATION_CAP if s.get("jobs_per_location_limit") is None
                else s["jobs_per_location_limit"])
-    sinks.write_snapshot(d.cards, "dispositions")
-    capped = caps.cap_per_location(caps.cap_per_search(d.accepted, search_cap).drop("rank"),
-                                   t.searches, loc_cap)
-    postings = sinks.write_snapshot(P.build_postings(capped, t.detail_pages), "postings")
+    d = cap_dispositions(t.cards, t.profiles, seen_ids(t.history, as_of), t.searches, search_cap, loc_cap, blocklist)
+    sinks.write_snapshot(d.cards, "dispositions", dispositions_path)
+    postings = sinks.write_snapshot(P.build_postings(d.accepted, t.detail_pages), "postings")
     sinks.write_snapshot(H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of), "history")
     sinks.export_csv(csv_rows(postings, as_of), sinks.new_table_path(spark, "csv_export"))
     positions = sinks.write_snapshot(P.to_positions(postings), "positions")

@@ -115,7 +115,7 @@ def cap_dispositions(spark: SparkSession, base_dir: str, as_of: dt.datetime = ru
     """One disposition per distinct card of runs in which both caps are in force."""
     t = Tables(spark, base_dir)
     return dispose_capped(t.cards, t.profiles, seen_ids(t.history, as_of), t.searches, per_search, per_location,
-                          blocklist)
+                          blocklist).cards
 
 
 def _postings(spark, base_dir, as_of, blocklist):

@@ -112,7 +112,8 @@ def selector_health(spark: SparkSession, base_dir: str) -> DataFrame:
     cards = tries(S.extract_cards(t.result_pages),
                   job_id=ids.job_id(F.col("data_job_id"), F.col("hrefs")).isNotNull(),
                   company=filled("company_text"), location=filled("location_text"))
-    return cards.unionByName(tries(S.extract_apply_links(t.detail_pages),
+    return cards.unionByName(tries(S.extract_apply_links(t.detail_pages).distinct(),  # a repeated page counts once
+                                   
                                    apply=F.col("status").isin("found", "no_href")))
 
 

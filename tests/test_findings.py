@@ -139,7 +139,7 @@ def test_searches_that_take_turns(spark, sf001):
         "*", F.lit("r").alias("run_id"), F.lit("nobody").alias("candidate_id"), F.array().cast("array<string>").alias("hrefs"),
         *[F.lit("x").alias(c) for c in ("text", "company_text", "location_text", "search_location", "zipcode")],
         F.lit(dt.datetime(2026, 3, 1)).cast("timestamp_ntz").alias("captured_at"))
-    got = dispose_capped(cards, t.profiles, seen_ids(t.history, rules.DEFAULT_AS_OF), t.searches, 1, 5).collect()
+    got = dispose_capped(cards, t.profiles, seen_ids(t.history, rules.DEFAULT_AS_OF), t.searches, 1, 5).cards.collect()
     assert {(r.run_id, r.seq): r.disposition for r in got} == _run_with_caps(
         [("r", seq, search, job, "fine") for seq, search, job in made], {}, 1, 5)
 
