@@ -130,7 +130,7 @@ def card_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame,
                                      "hrefs", *[c for c in CARRIED if c not in
                                                 ("run_id", "seq", "candidate_id")]))
     firsts = first_sightings(keyed, profiles, blocklist)
-    decisions = decide(firsts, seen)
+    decisions = write_snapshot(decide(firsts, seen), "first_dispositions")
     slim_cols = ["run_id", "seq", "search_id", "candidate_id", "job_id"]
     with_id = keyed.filter(F.col("job_id").isNotNull()).select(*slim_cols)
     verdicts = decisions.select("search_id", "job_id", F.col("seq").alias("first_seq"),
