@@ -68,7 +68,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, each piece with its place in a training sequence."""
     expose_package(spark)
-    return packing.pack(store(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"]), "pieces"))
+    # The ids travel with the pieces, so shards are half as large as without them.
+    return packing.pack(store(packing.token_pieces(docs, os.environ["TOKENIZER_DIR"]), "pieces"), shard_rows=8_192)
 
 
 STAGES = [
