@@ -10,7 +10,8 @@ def plan_text(df):
 def test_dispositions_stay_in_the_jvm(spark, sf001):
     text = plan_text(cards.card_dispositions(spark, sf001))
     assert "EvalPython" not in text and "MapInArrow" not in text
-    assert "PushedFilters: [IsNotNull(date_extracted), GreaterThanOrEqual(date_extracted" in text
+    # History is read while the first sightings are decided, before the plan above.
+    assert "PushedFilters: [IsNotNull(date_extracted), GreaterThanOrEqual(date_extracted" in plan_text(cards.read_seen_ids(spark, sf001))
 
 
 def test_flagship_parses_pages_once_and_prunes_columns(spark, sf001):
