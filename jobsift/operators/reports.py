@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import rules
+from jobsift.functions import ids
 
 
 def _count_if(cond):
@@ -134,3 +135,22 @@ def recent_errors(events: DataFrame, k: int = 5) -> DataFrame:
         F.row_number().over(Window.partitionBy("run_id").orderBy("seq")).cast("int").alias("rank"),
         "seq", "ts", "exception_type",
         F.substring("message", 1, rules.RECENT_ERROR_CHARS).alias("message"))
+
+
+def failed_jobs(events: DataFrame) -> DataFrame:
+    """Jobs that failed and were not saved since, with their last failure and how often they failed since the last save.
+
+    Events count in the order of time, run and line, over all runs.
+    """
+    when = F.struct("ts", "run_id", "seq")
+    of_jobs = events.filter(F.col("job_id").isNotNull() & F.col("event").isin("job_failed", "job_saved"))
+    failed = F.col("event") == "job_failed"
+    last = (of_jobs.groupBy("job_id")
+            .agg(F.max(F.when(~failed, when)).alias("saved"), F.max(F.when(failed, when)).alias("failed"))
+            .filter(F.col("failed").isNotNull() & (F.col("saved").isNull() | (F.col("failed") > F.col("saved"))))
+            .select("job_id", "saved"))
+    since = of_jobs.filter(failed).join(last, "job_id").filter(F.col("saved").isNull() | (when > F.col("saved")))
+    return (since.groupBy("job_id")
+            .agg(F.max_by(F.struct("run_id", "step", "exception_type", F.col("ts").alias("failed_at")), when).alias("f"),
+                 F.count(F.lit(1)).alias("failures"))
+            .select("job_id", "f.*", "failures", ids.listing_url(F.col("job_id")).alias("url")))

@@ -19,6 +19,7 @@ from jobsift.operators.capped_run import cap_dispositions
 from jobsift.operators.dispositions import card_dispositions as dispose, seen_ids
 from jobsift.session import work_path
 from jobsift.sinks import publish as pub, tables as sinks
+from jobsift.sinks.ledger import publish_runs
 from jobsift.tables import Tables
 
 CSV_COLUMNS = ["source_job_id", "title", "company", "location", "zipcode", "board_url", "apply_url",
@@ -100,7 +101,7 @@ def expire_history(spark: SparkSession, base_dir: str, as_of: dt.datetime = rule
     """Write the unexpired history rows as a new snapshot, and the count of the others beside it."""
     obs = observation or Observation("expire_history")
     kept = H.expire_history(Tables(spark, base_dir).history, as_of, days, obs)
-    return _with_counts(kept, obs, path)
+    return sinks.write_counted(kept, "history", obs, path)
 
 
 def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
@@ -110,17 +111,7 @@ def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rul
     t, _, postings = _postings(spark, base_dir, as_of, blocklist)
     obs = observation or Observation("history_refresh")
     nxt = H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of, obs)
-    return _with_counts(nxt.select(*H.HISTORY_LAYOUT), obs, path)
-
-
-def _with_counts(history: DataFrame, observation: Observation, path: str | None) -> DataFrame:
-    """Write a history snapshot, and what was observed meanwhile to ``<path>_counts``."""
-    spark = history.sparkSession
-    path = path or sinks.new_table_path(spark, "history")
-    snapshot = sinks.write_snapshot(history, "history", path)
-    counts = spark.createDataFrame(list(observation.get.items()), "name string, value bigint")
-    sinks.write_snapshot(counts, "history_counts", f"{path}_counts")
-    return snapshot
+    return sinks.write_counted(nxt.select(*H.HISTORY_LAYOUT), "history", obs, path)
 
 
 def positions_feed(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
@@ -145,6 +136,26 @@ def publish_positions(spark: SparkSession, base_dir: str, as_of: dt.datetime = r
     return receipts
 
 
+def close_positions(positions: DataFrame, detail_pages: DataFrame, cards: DataFrame, as_of: dt.datetime,
+                    path: str | None = None) -> DataFrame:
+    """Write the positions table with dead jobs closed as a new snapshot, and the number closed beside it."""
+    closed = Observation("close_positions")
+    rows = H.close_positions(positions, detail_pages, cards, as_of).observe(closed, F.count("closed_at").alias("closed"))
+    return sinks.write_counted(rows, "positions", closed, path)
+
+
+def delivery_ledger(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
+                    blocklist=None, transport=None, ledger: str | None = None) -> DataFrame:
+    """Publish the runs that ``ledger`` lacks, with what earlier ones could not deliver; returns the ledger.
+
+    Name the same ``ledger`` folder in every call: nothing that the backend
+    has received is then sent again.
+    """
+    t, _, postings = _postings(spark, base_dir, as_of, blocklist)
+    transport = transport or pub.FolderTransport(work_path(spark, "outbox"))
+    return publish_runs(P.to_positions(postings), H.run_starts(t.cards), transport, ledger or work_path(spark, "ledger"))
+
+
 def run_extraction(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
                    blocklist=None, transport=None, dispositions_path: str | None = None) -> DataFrame:
     """The whole run for one batch; returns the capped postings.

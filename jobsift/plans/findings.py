@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import rules
-from jobsift.functions import ids, text as tx
-from jobsift.operators import applications as AP, cards as C
+from jobsift.functions import ids, text as tx, urls
+from jobsift.operators import applications as AP, cards as C, reports as R
+from jobsift.operators.asof import latest_before
 from jobsift.operators.dispositions import keyed_cards, ts_literal
-from jobsift.plans.cards import _postings
+from jobsift.plans.cards import _dispositions, _postings
 from jobsift.sources import pages as S
 from jobsift.sources.feed import rejected_responses
 from jobsift.sources.profile_files import bad_files
-from jobsift.sources.run_log import parse_lines
+from jobsift.sources.run_log import parse_lines, read_run_events
 from jobsift.tables import Tables
 
 FIELD_INPUTS = ["text", "company_text", "location_text", "search_location"]
@@ -61,6 +62,51 @@ def job_outcomes(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.
                  F.coalesce(F.bool_or(counted & F.col("result")), F.lit(False)).alias("submitted")))
 
 
+def application_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per keyword and place, the applications to jobs that a search for them was the last to find.
+
+    Applications that no known search explains are counted under null and null.
+    """
+    t = Tables(spark, base_dir)
+    tries = t.applications.filter("attempted").distinct().select("job_id", "result", F.col("timestamp").alias("captured_at"))
+    shown = (keyed_cards(t.cards.select("data_job_id", "hrefs", "captured_at", "run_id", "seq", "search_id")))
+    credited = latest_before(tries, shown, "job_id", "captured_at", ["run_id", "seq"])
+    kinds = t.searches.select("search_id", "keyword", "search_location")
+    return (credited.select("job_id", "result", "found.search_id").join(kinds, "search_id", "left")
+            .groupBy("keyword", "search_location")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if("result").alias("submitted"),
+                 F.count_distinct("job_id").alias("jobs")))
+
+
+def apply_hosts(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
+                blocklist=None) -> DataFrame:
+    """Per host that applications outside the board lead to: its jobs, its companies and its class."""
+    postings = _postings(spark, base_dir, as_of, blocklist).filter(~F.col("is_easy_apply"))
+    return (postings.groupBy(F.coalesce(urls.authority(F.col("apply_url")), F.lit("")).alias("host"))
+            .agg(F.min("job_url_type").alias("job_url_type"), F.count_distinct("source_job_id").alias("jobs"),
+                 F.count_distinct("company").alias("companies")))
+
+
+def failed_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs whose processing failed and that no run has saved since."""
+    return R.failed_jobs(read_run_events(Tables(spark, base_dir).log_lines))
+
+
+def hidden_matches(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
+                   blocklist=None) -> DataFrame:
+    """Fitting jobs that a candidate's own searches found but that only others were given."""
+    t = Tables(spark, base_dir)
+    cards = keyed_cards(t.cards.select("candidate_id", "data_job_id", "hrefs", "text", "captured_at")).filter("job_id is not null")
+    pair = ["candidate_id", "job_id"]
+    fits = (C.filter_blocklist(C.filter_titles(cards, t.profiles), blocklist)
+            .groupBy(*pair).agg(F.min("captured_at").alias("found_at")))
+    given = (_dispositions(spark, base_dir, as_of, blocklist).accepted.select(*pair)
+             .unionByName(t.history.select(*pair)).filter("candidate_id is not null").distinct())
+    others = given.groupBy("job_id").agg(F.sort_array(F.collect_set("candidate_id")).alias("credited_to"))
+    return (fits.join(given, pair, "left_anti").join(others, "job_id", "left")
+            .select(*pair, "found_at", F.coalesce("credited_to", F.array().cast("array<string>")).alias("credited_to")))
+
+
 def reposted_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jobs that repeat an earlier one's title, company and location under a new id.
 

@@ -6,7 +6,7 @@ read is never overwritten and the result's lineage starts at the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from jobsift.session import work_path
 
@@ -31,6 +31,16 @@ def write_snapshot(df: DataFrame, name: str, path: str | None = None,
     return out.select(*df.columns) if partition_by else out
 
 
+def write_counted(df: DataFrame, name: str, observation: Observation, path: str | None = None) -> DataFrame:
+    """Write a snapshot, and what ``observation`` counted meanwhile to ``<path>_counts`` (name, value)."""
+    spark = df.sparkSession
+    path = path or new_table_path(spark, name)
+    snapshot = write_snapshot(df, name, path)
+    counts = spark.createDataFrame(list(observation.get.items()), "name string, value bigint")
+    write_snapshot(counts, f"{name}_counts", f"{path}_counts")
+    return snapshot
+
+
 def append_batch(df: DataFrame, path: str) -> DataFrame:
     """Append ``df`` to the table at ``path``; appending a batch twice appends twice."""
     df.write.mode("append").parquet(path)
