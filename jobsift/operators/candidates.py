@@ -7,11 +7,13 @@ key, null, '', 0, false, an empty list and an empty object are all skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import rules
 from jobsift.functions.text import strip_ws
+from jobsift.operators.asof import latest_before
+from jobsift.sinks.tables import write_snapshot
 
 
 def field(record: Column, path: str) -> Column:
@@ -57,8 +59,14 @@ def as_text_list(v: Column) -> Column:
         .when(v.isNotNull(), F.array(as_text(v)))
 
 
-def normalize_candidates(records: DataFrame) -> DataFrame:
-    """Feed records (``record`` VARIANT) to search profiles; records without locations dropped."""
+def enable_flag(record: Column) -> Column:
+    """Whether extraction is on for a record: a missing or null flag means that it is, others go by truthiness."""
+    v = field(record, "$.run_extract_jobs")
+    return F.when(v.isNull() | F.is_variant_null(v), F.lit(True)).otherwise(truthy(v))
+
+
+def normalize_candidates(records: DataFrame, *more: Column) -> DataFrame:
+    """Feed records (``record`` VARIANT) to search profiles, with ``more`` columns; records without locations dropped."""
     r = F.col("record")
     cid_present = field(r, "$.candidate_id").isNotNull()
     id_present = field(r, "$.id").isNotNull()
@@ -87,7 +95,7 @@ def normalize_candidates(records: DataFrame) -> DataFrame:
     out = records.select(
         "response_id", "position", "fetched_at",
         candidate_id.alias("candidate_id"), name.alias("name"), username.alias("username"),
-        keywords.alias("keywords"), locations.alias("locations"), flag.alias("run_extract_jobs"))
+        keywords.alias("keywords"), locations.alias("locations"), flag.alias("run_extract_jobs"), *more)
     return out.filter(F.size("locations") > 0)
 
 
@@ -118,12 +126,11 @@ def cache_rows(records: DataFrame) -> DataFrame:
     username = F.coalesce(as_text(first(["board_username", "c.board_username"])), email)
     zipcode = F.coalesce(as_text(first(["zip_code", "zipcode", "c.zip_code", "c.zipcode"])), F.lit(""))
     flag_v = field(r, "$.run_extract_jobs")
-    flag = F.when(flag_v.isNull() | F.is_variant_null(flag_v), F.lit(True)).otherwise(truthy(flag_v))
     flag_stored = flag_v.isNotNull() & ~F.coalesce(F.is_variant_null(flag_v), F.lit(False))
     rows = records.select(
         "response_id", "position", "fetched_at", cid.alias("candidate_id"), name.alias("name"),
         email.alias("email"), username.alias("username"), zipcode.alias("zipcode"),
-        flag.alias("run_extract_jobs"), flag_stored.alias("flag_stored"))
+        enable_flag(r).alias("run_extract_jobs"), flag_stored.alias("flag_stored"))
     return rows.filter(F.col("candidate_id").isNotNull() & (F.col("candidate_id") != ""))
 
 
@@ -162,3 +169,39 @@ def candidates_with_flags(cache: DataFrame, flags: DataFrame) -> DataFrame:
     """Cached candidates with their flag by a left join; a missing flag stays null."""
     return cache.select("candidate_id", "name", "email", "username", "zipcode").join(
         flags, "candidate_id", "left")
+
+
+VERSION_COLUMNS = ["candidate_id", "version", "valid_from", "valid_to", "keywords", "locations", "run_extract_jobs"]
+
+
+def profile_versions(records: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Versions of each candidate's keywords, locations and enable flag, with the time each was valid.
+
+    Feed records without a usable id are left out; of a candidate's records
+    fetched at one time the last counts.  ``stored`` holds versions made from
+    earlier records.  Records that are not later than a candidate's current
+    version change nothing, so the same responses may come again.
+    """
+    profile = F.struct("keywords", "locations", F.col("enabled").alias("run_extract_jobs"))
+    rows = (normalize_candidates(records, enable_flag(F.col("record")).alias("enabled"))
+            .filter(~F.col("candidate_id").isin("", "None", "unknown"))
+            .groupBy("candidate_id", F.col("fetched_at").alias("valid_from"))
+            .agg(F.max_by(profile, F.struct("response_id", "position")).alias("profile"))
+            .withColumn("number", F.lit(0)))
+    if stored is not None:
+        current = stored.filter(F.col("valid_to").isNull()).select(
+            "candidate_id", "valid_from", F.struct("keywords", "locations", "run_extract_jobs").alias("profile"),
+            F.col("version").alias("number"))
+        since = current.select("candidate_id", F.col("valid_from").alias("since"))
+        rows = (rows.join(since, "candidate_id", "left").filter(F.col("since").isNull() | (F.col("valid_from") > F.col("since")))
+                .drop("since").unionByName(current))
+    rows = write_snapshot(rows, "profile_rows")  # so that the comparison below parses no response again
+    changed = F.col("found").isNull() | (F.col("found.profile") != F.col("profile"))
+    changes = latest_before(rows, rows, "candidate_id", "valid_from", ["number"], strict=True).filter(changed)
+    # Only changes are left: a candidate has few, however often it is fetched.
+    in_time = Window.partitionBy("candidate_id").orderBy("valid_from")
+    first = F.greatest(F.first("number").over(in_time), F.lit(1))
+    versions = changes.select(
+        "candidate_id", (first + F.row_number().over(in_time) - 1).cast("int").alias("version"), "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"), "profile.*").select(*VERSION_COLUMNS)
+    return versions if stored is None else stored.filter(F.col("valid_to").isNotNull()).select(*VERSION_COLUMNS).unionByName(versions)

@@ -15,9 +15,10 @@ from jobsift.sources.run_log import read_run_events as parse_events
 from jobsift.tables import Tables
 
 
-def read_run_events(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Parsed run-log events; unparsed lines are counted in ``observation``."""
-    return parse_events(Tables(spark, base_dir).log_lines, observation)
+def read_run_events(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the parsed run-log events; the number of lines, and of those that don't parse, goes to ``<path>_counts``."""
+    lines = Observation("run_events")
+    return sinks.write_counted(parse_events(Tables(spark, base_dir).log_lines, lines), "run_events", lines, path)
 
 
 def _events(spark, base_dir):

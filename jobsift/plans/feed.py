@@ -12,14 +12,22 @@ from jobsift.sources.feed import read_candidate_feed as split_feed
 from jobsift.tables import Tables
 
 
-def read_candidate_feed(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
-    """One row per candidate record of the accepted responses (record as VARIANT)."""
-    return split_feed(Tables(spark, base_dir).candidate_feed, observation)
+def read_candidate_feed(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write one row per candidate record of the accepted responses (record as VARIANT).
+
+    How many responses were rejected, by reason, is written to ``<path>_counts``.
+    """
+    rejected = Observation("candidate_feed")
+    return sinks.write_counted(split_feed(Tables(spark, base_dir).candidate_feed, rejected), "candidate_feed", rejected, path)
+
+
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return split_feed(Tables(spark, base_dir).candidate_feed)
 
 
 def normalize_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed records as search profiles."""
-    return CD.normalize_candidates(read_candidate_feed(spark, base_dir)).select(
+    return CD.normalize_candidates(_records(spark, base_dir)).select(
         "response_id", "position", "candidate_id", "name", "username", "keywords", "locations",
         "run_extract_jobs")
 
@@ -32,7 +40,7 @@ def sync_from_records(records: DataFrame) -> DataFrame:
 def candidate_sync(spark: SparkSession, base_dir: str, cache_path: str | None = None,
                    flags_path: str | None = None) -> DataFrame:
     """Write the candidate cache and the enable-flag table; returns the cache as read back."""
-    synced = sync_from_records(read_candidate_feed(spark, base_dir))
+    synced = sync_from_records(_records(spark, base_dir))
     cache = sinks.write_snapshot(synced.select(*CD.CACHE_COLUMNS), "candidates", cache_path)
     sinks.write_snapshot(CD.flag_rows(synced), "candidate_flags", flags_path)
     return cache
@@ -58,3 +66,13 @@ def feed_search_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.expand_radii(grid).select(
         "candidate_id", F.col("keyword_pos").cast("int"), F.col("location_pos").cast("int"),
         F.col("bucket_pos").cast("int"), "keyword", "location", F.col("radius").cast("int"))
+
+
+def profile_history(spark: SparkSession, base_dir: str, stored: DataFrame | None = None, path: str | None = None) -> DataFrame:
+    """Every version of each candidate's search profile, written as a new snapshot.
+
+    ``stored`` is the snapshot of an earlier call, which the responses fetched
+    since then extend.
+    """
+    versions = CD.profile_versions(_records(spark, base_dir), stored)
+    return sinks.write_snapshot(versions, "profile_history", path)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions import urls
 from jobsift.operators import profiles as PR
+from jobsift.sinks import tables as sinks
+from jobsift.sources.profile_files import read_profiles as parse_files
 from jobsift.tables import Tables
 
 
+def read_profiles(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the candidate entries of the YAML files in ``folder``; the number of bad files goes to ``<path>_counts``."""
+    bad = Observation("profiles")
+    return sinks.write_counted(parse_files(spark, folder, bad), "profiles", bad, path)
+
+
 def active_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidates whose extraction flag is on."""
     return PR.active_profiles(Tables(spark, base_dir).profiles).select("candidate_id", "name")
