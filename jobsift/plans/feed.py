@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import rules
-from jobsift.operators import candidates as CD, profiles as PR
+from jobsift.operators import candidates as CD, identities, profiles as PR
 from jobsift.sinks import tables as sinks
 from jobsift.sources.feed import read_candidate_feed as split_feed
 from jobsift.tables import Tables
@@ -76,3 +76,8 @@ def profile_history(spark: SparkSession, base_dir: str, stored: DataFrame | None
     """
     versions = CD.profile_versions(_records(spark, base_dir), stored)
     return sinks.write_snapshot(versions, "profile_history", path)
+
+
+def candidate_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The persons behind the feed's records, whose ids may be missing, change or disagree."""
+    return identities.candidate_identities(_records(spark, base_dir))
