@@ -157,13 +157,16 @@ def delivery_ledger(spark: SparkSession, base_dir: str, as_of: dt.datetime = rul
 
 
 def run_extraction(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
-                   blocklist=None, transport=None, dispositions_path: str | None = None) -> DataFrame:
+                   blocklist=None, transport=None, dispositions_path: str | None = None,
+                   ledger: str | None = None) -> DataFrame:
     """The whole run for one batch; returns the capped postings.
 
     Sinks written under the checkpoint root: dispositions, postings, the next
     history snapshot, the CSV export, positions with receipts and resends,
     and the run summary.  A job cut by a cap is ``capped``: a later search of
-    the same run may still take it, or else the next run.
+    the same run may still take it, or else the next run.  With a ``ledger``
+    folder, positions are published by it instead of with receipts: what
+    earlier runs could not deliver goes out again, and nothing twice.
     """
     t = Tables(spark, base_dir)
     s = t.settings_row()
@@ -177,8 +180,11 @@ def run_extraction(spark: SparkSession, base_dir: str, as_of: dt.datetime = rule
     sinks.export_csv(csv_rows(postings, as_of), sinks.new_table_path(spark, "csv_export"))
     positions = sinks.write_snapshot(P.to_positions(postings), "positions")
     transport = transport or pub.FolderTransport(work_path(spark, "outbox"))
-    receipts = sinks.write_snapshot(pub.publish(positions, transport), "receipts")
-    sinks.write_snapshot(pub.undelivered(positions, receipts), "resend")
+    if ledger:
+        publish_runs(positions, H.run_starts(t.cards), transport, ledger)
+    else:
+        receipts = sinks.write_snapshot(pub.publish(positions, transport), "receipts")
+        sinks.write_snapshot(pub.undelivered(positions, receipts), "resend")
     sinks.write_snapshot(R.run_summary(postings), "run_summary")
     return postings.select(*P.POSTING_COLUMNS)
 
