@@ -11,13 +11,14 @@ from jobsift import rules
 from jobsift.functions import ids, text as tx, urls
 from jobsift.operators import applications as AP, cards as C, reports as R
 from jobsift.operators.asof import latest_before
+from jobsift.operators.coverage import rank_by_new_items
 from jobsift.operators.dispositions import keyed_cards, ts_literal
 from jobsift.plans.cards import _dispositions, _postings
 from jobsift.sources import pages as S
 from jobsift.sources.feed import rejected_responses
 from jobsift.sources.profile_files import bad_files
 from jobsift.sources.run_log import parse_lines, read_run_events
-from jobsift.tables import Tables
+from jobsift.tables import Tables, broadcast_if_small
 
 FIELD_INPUTS = ["text", "company_text", "location_text", "search_location"]
 
@@ -141,6 +142,21 @@ def search_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
                                 F.coalesce(F.sum("own_jobs"), F.lit(0)).alias("own_jobs")))
 
 
+def search_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each candidate's kinds of search, ranked by the jobs they add to those ranked before.
+
+    Kinds without a rank find nothing that the ranked ones miss, so they can be dropped.
+    """
+    t = Tables(spark, base_dir)
+    found = (keyed_cards(t.cards.select("search_id", "data_job_id", "hrefs"))
+             .filter("job_id is not null").distinct())
+    kind = ["distance_miles", "keyword", "search_location"]
+    searches = t.searches.select("search_id", "candidate_id", *kind).distinct()
+    ranked = rank_by_new_items(found.join(broadcast_if_small(searches), "search_id"), "candidate_id", kind, "job_id")
+    return ranked.select("candidate_id", "keyword", "search_location", "distance_miles", "rank",
+                         F.col("items").alias("jobs"), F.col("new_items").alias("new_jobs"))
+
+
 def selector_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, how often each page selector was tried and how often it found its element."""
     t = Tables(spark, base_dir)
@@ -159,7 +175,6 @@ def selector_health(spark: SparkSession, base_dir: str) -> DataFrame:
                   job_id=ids.job_id(F.col("data_job_id"), F.col("hrefs")).isNotNull(),
                   company=filled("company_text"), location=filled("location_text"))
     return cards.unionByName(tries(S.extract_apply_links(t.detail_pages).distinct(),  # a repeated page counts once
-                                   
                                    apply=F.col("status").isin("found", "no_href")))
 
 
