@@ -31,7 +31,7 @@ from jobsift import rules
 from jobsift.functions import ids, text as tx
 from jobsift.operators.cards import first_seen, title_patterns
 from jobsift.sinks.tables import write_snapshot
-from jobsift.tables import broadcast_if_small
+from jobsift.tables import broadcast_if_small, on_days
 
 NO_ID, DUPLICATE, TITLE_MISS, BLOCKED, ACCEPTED = (
     "no_id", "duplicate", "title_miss", "blocked", "accepted")
@@ -51,10 +51,11 @@ def ts_literal(value: dt.datetime):
 def seen_ids(history: DataFrame, as_of: dt.datetime, days: int = rules.HISTORY_DAYS) -> DataFrame:
     """Distinct job ids stored in history within ``days`` before ``as_of`` (inclusive).
 
-    The range filter reaches the Parquet scan as pushed filters.
+    The range filter reaches the Parquet scan as pushed filters.  Of a history
+    stored by day, only the days of the range are read.
     """
     lo = as_of - dt.timedelta(days=days)
-    return (history
+    return (on_days(history, lo, as_of)
             .filter((F.col("date_extracted") >= ts_literal(lo))
                     & (F.col("date_extracted") <= ts_literal(as_of)))
             .select("job_id").distinct())

@@ -101,7 +101,7 @@ def expire_history(spark: SparkSession, base_dir: str, as_of: dt.datetime = rule
     """Write the unexpired history rows as a new snapshot, and the count of the others beside it."""
     obs = observation or Observation("expire_history")
     kept = H.expire_history(Tables(spark, base_dir).history, as_of, days, obs)
-    return sinks.write_counted(kept, "history", obs, path)
+    return sinks.write_history(kept, path, obs)
 
 
 def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
@@ -111,7 +111,7 @@ def history_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = rul
     t, _, postings = _postings(spark, base_dir, as_of, blocklist)
     obs = observation or Observation("history_refresh")
     nxt = H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of, obs)
-    return sinks.write_counted(nxt.select(*H.HISTORY_LAYOUT), "history", obs, path)
+    return sinks.write_history(nxt.select(*H.HISTORY_LAYOUT), path, obs)
 
 
 def positions_feed(spark: SparkSession, base_dir: str, as_of: dt.datetime = rules.DEFAULT_AS_OF,
@@ -176,7 +176,7 @@ def run_extraction(spark: SparkSession, base_dir: str, as_of: dt.datetime = rule
     d = cap_dispositions(t.cards, t.profiles, seen_ids(t.history, as_of), t.searches, search_cap, loc_cap, blocklist)
     sinks.write_snapshot(d.cards, "dispositions", dispositions_path)
     postings = sinks.write_snapshot(P.build_postings(d.accepted, t.detail_pages), "postings")
-    sinks.write_snapshot(H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of), "history")
+    sinks.write_history(H.history_refresh(t.history, postings, H.run_starts(t.cards), as_of))
     sinks.export_csv(csv_rows(postings, as_of), sinks.new_table_path(spark, "csv_export"))
     positions = sinks.write_snapshot(P.to_positions(postings), "positions")
     transport = transport or pub.FolderTransport(work_path(spark, "outbox"))

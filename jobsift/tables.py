@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +67,22 @@ class Tables:
         return rows[0].asDict()
 
 
+def on_days(rows: DataFrame, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """``rows`` without the days before ``since`` and after ``until``, if the table is stored by ``day``.
+
+    Those days' files are not read.  Callers still compare times; a table
+    without a column ``day`` is returned as it is.
+    """
+    if "day" not in rows.columns:
+        return rows
+    kept = F.lit(True)
+    if since is not None:
+        kept &= F.col("day").isNull() | (F.col("day") >= F.lit(since.date()))
+    if until is not None:
+        kept &= F.col("day").isNull() | (F.col("day") <= F.lit(until.date()))
+    return rows.filter(kept)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = rules.BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows``.
 
