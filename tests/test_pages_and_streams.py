@@ -88,6 +88,15 @@ def test_publish_falls_back_to_single_rows(spark):
     assert [r["seq"] for r in pub.undelivered(rows, receipts).collect()] == [2]
 
 
+def test_many_tasks_publish_a_table_of_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pub, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr("'r' || id % 2 AS run_id", "id AS seq", "'jobboard' AS source", "string(id) AS source_uid").coalesce(1)
+    receipts = pub.publish(rows, pub.FolderTransport(f"file://{tmp_path}"), chunk_size=10)
+    sent = receipts.groupBy(F.spark_partition_id()).agg(F.count_distinct("seq").alias("n")).collect()
+    assert len(sent) > 5 and sum(r.n for r in sent) == 2000
+    assert len(list(tmp_path.iterdir())) == 200  # every request is full
+
+
 def _log_lines(n_runs=3, per_run=40):
     rows = []
     for r in range(n_runs):
