@@ -97,6 +97,15 @@ def test_many_tasks_publish_a_table_of_one_file(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.iterdir())) == 200  # every request is full
 
 
+def test_requests_stay_full_with_many_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pub, "ROWS_PER_TASK", 1000)
+    # 200 runs of 30 records, with gaps between them as cards that weren't accepted leave them.
+    rows = spark.range(6000).selectExpr("'r' || id % 200 AS run_id", "id AS seq", "'jobboard' AS source", "string(id) AS source_uid")
+    receipts = pub.publish(rows, pub.FolderTransport(f"file://{tmp_path}"), chunk_size=10)
+    assert receipts.filter("delivered").select("seq").distinct().count() == 6000
+    assert len(list(tmp_path.iterdir())) <= 200 * 3 + 5  # one more for each of the five places where tasks meet
+
+
 def _log_lines(n_runs=3, per_run=40):
     rows = []
     for r in range(n_runs):
