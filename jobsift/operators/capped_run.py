@@ -23,10 +23,12 @@ CAPPED = "capped"
 
 def _with_groups(keyed: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search of a run with its first card and its location group; unknown searches are their own group."""
-    groups = searches.select("search_id", F.array("candidate_id", "keyword", "search_location").alias("g")).distinct()
+    # A group goes by its smallest search id, since it is carried along with every card.
+    group = Window.partitionBy("candidate_id", "keyword", "search_location")
+    groups = searches.select("search_id", F.min("search_id").over(group).alias("g")).distinct()
     return (keyed.groupBy("run_id", "search_id").agg(F.min("seq").alias("opened"))
             .join(groups, "search_id", "left")
-            .select("run_id", "search_id", "opened", F.coalesce("g", F.array("search_id")).alias("location_group")))
+            .select("run_id", "search_id", "opened", F.coalesce("g", "search_id").alias("location_group")))
 
 
 def _closed(accepted: DataFrame, opened: DataFrame, per_location: int) -> DataFrame:
@@ -80,7 +82,8 @@ def cap_dispositions(cards: DataFrame, profiles: DataFrame, seen: DataFrame, sea
                        .when(F.col("taken") == F.col("seq"), ACCEPTED)
                        .otherwise(CAPPED).alias("first_disposition")))
     ids = ["run_id", "seq", "search_id", "candidate_id", "job_id"]
-    every = (keyed.select(*ids).distinct().join(decided, ["run_id", "search_id", "job_id", "seq"], "left")
+    # The join sorts by its keys in this order, and numbers are compared fastest.
+    every = (keyed.select(*ids).distinct().join(decided, ["seq", "job_id", "search_id", "run_id"], "left")
             .select(*ids, F.when(F.col("job_id").isNull(), NO_ID)
                     .otherwise(F.coalesce("first_disposition", F.lit(DUPLICATE))).alias("disposition")))
     return Dispositions(every, accepted_cards(sightings, decided))

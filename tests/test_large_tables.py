@@ -54,6 +54,16 @@ def test_published_records_can_be_read_back(spark):
     assert sorted(x["source_uid"] for body in bodies for x in body) == sorted(r.source_uid for r in table.collect())
 
 
+def test_spark_writes_the_records_that_are_sent(spark):
+    """Python gets finished texts, so records may hold any type that Spark can write as JSON."""
+    table = spark.sql("SELECT 'r1' run_id, 1L seq, 's' source, 'u' source_uid, 'Zoë' title, CAST(NULL AS STRING) zip, DATE'2026-03-10' posted")
+    outbox = work_path(spark, "outbox")
+    outbox = outbox if "://" in outbox else f"file://{outbox}"
+    assert [r.delivered for r in pub.publish(table, pub.FolderTransport(outbox)).collect()] == [True]
+    assert [json.loads(r.value) for r in spark.read.text(outbox, wholetext=True).collect()] == [
+        {"positions": [{"source": "s", "source_uid": "u", "title": "Zoë", "zip": None, "posted": "2026-03-10"}]}]
+
+
 def test_expired_rows_are_counted(spark, sf001):
     path = work_path(spark, "history")
     kept = batch.expire_history(spark, sf001, path=path)
